@@ -23,8 +23,7 @@ CR = "\r"
 
 def words(line: Column) -> Column:
     """Array of the words of ``line``, in order; empty for blank or null lines."""
-    return F.filter(F.split(F.coalesce(line, F.lit("")), WORD_SEPARATORS, -1),
-                    lambda w: w != F.lit(""))
+    return F.array_remove(F.split(F.coalesce(line, F.lit("")), WORD_SEPARATORS, -1), "")
 
 
 def text_lines(text: Column) -> Column:

@@ -13,13 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linecraft.functions.postings import postings_from_ranked, ranked_posting
-from linecraft.functions.text import words
+from linecraft.functions.text import WORD_SEPARATORS
 
 
 def tokenize(df: DataFrame, line_col: str = "line", keep: Sequence[str] = (),
              word_col: str = "word") -> DataFrame:
-    """One row per word occurrence: the ``keep`` columns and ``word_col``."""
-    return df.select(*keep, F.explode(words(F.col(line_col))).alias(word_col))
+    """One row per word occurrence: the ``keep`` columns and ``word_col``.
+
+    The line is split at separator runs and the empty pieces at its ends
+    are dropped after the explode, which keeps the step in generated code.
+    """
+    pieces = F.split(F.coalesce(F.col(line_col), F.lit("")), WORD_SEPARATORS, -1)
+    return (df.select(*keep, F.explode(pieces).alias(word_col))
+            .where(F.col(word_col) != F.lit("")))
 
 
 def count_by(df: DataFrame, keys: Sequence[str], n: str = "n") -> DataFrame:

@@ -13,9 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[Column], value: str,
+                out: str, exclusive: bool = False, total_out: str | None = None) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``,
+    with one window per key. Use it where a key is bounded in size (one
+    stored document, one block of a file); ``blocked_running_sum`` splits
+    keys that are not."""
+    order = [order] if isinstance(order, str) else list(order)
+    part = Window.partitionBy(*keys)
+    total = F.sum(value).over(part.orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                               Window.currentRow))
+    if exclusive:
+        total = total - F.col(value)
+    result = df.withColumn(out, total.cast("bigint"))
+    if total_out:
+        result = result.withColumn(total_out, F.sum(value).over(part).cast("bigint"))
+    return result
+
+
 def blocked_running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequence[Column],
-                        value: str, block: Column, out: str,
-                        exclusive: bool = False) -> DataFrame:
+                        value: str, block: Column, out: str, exclusive: bool = False,
+                        single_block: Column | None = None,
+                        total_out: str | None = None) -> DataFrame:
     """Add ``out``: the running sum of ``value`` per ``keys`` in ``order``.
 
     ``block`` must never decrease as ``order`` grows within a key (for
@@ -25,22 +44,43 @@ def blocked_running_sum(df: DataFrame, keys: Sequence[str], order: str | Sequenc
     row per block. With ``exclusive`` the row's own value is left out.
     ``order`` (a column name or a list of sort columns) must be unique
     within a key.
+
+    ``single_block`` may flag rows whose key is known to lie in one block
+    (it must be a property of the key); those rows need no offset, so only
+    the other keys feed the offset table, which then stays small and is
+    joined without moving the large side. ``total_out`` adds each key's
+    grand total of ``value``.
     """
     keys = list(keys)
     order = [order] if isinstance(order, str) else list(order)
+    if single_block is not None:
+        # Every row of a single-block key goes to block 0; this also keeps the
+        # flag in both branches of the plan, so they share one shuffle.
+        block = F.when(single_block, F.lit(0)).otherwise(block)
     blocked = df.withColumn("_blk", block)
-    in_block = Window.partitionBy(*keys, "_blk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    block_part = Window.partitionBy(*keys, "_blk")
+    in_block = block_part.orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                     Window.currentRow)
     summed = blocked.withColumn("_in", F.sum(value).over(in_block))
-    totals = summed.groupBy(*keys, "_blk").agg(F.max("_in").alias("_bt"))
-    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    if total_out:
+        summed = summed.withColumn("_bsum", F.sum(value).over(block_part))
+    spanning = blocked if single_block is None else blocked.where(~single_block)
+    totals = spanning.groupBy(*keys, "_blk").agg(F.sum(value).alias("_bt"))
+    key_part = Window.partitionBy(*keys)
+    before = key_part.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_blk",
-                            F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"))
-    result = summed.join(offsets, on=[*keys, "_blk"], how="inner")
-    total = F.col("_off") + F.col("_in")
+                            F.coalesce(F.sum("_bt").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_bt").over(key_part).alias("_tot"))
+    how = "inner" if single_block is None else "left"
+    result = summed.join(offsets, on=[*keys, "_blk"], how=how)
+    total = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_in")
     if exclusive:
         total = total - F.col(value)
-    return result.withColumn(out, total.cast("bigint")).drop("_blk", "_in", "_off")
+    result = result.withColumn(out, total.cast("bigint"))
+    if total_out:
+        result = result.withColumn(total_out,
+                                   F.coalesce(F.col("_tot"), F.col("_bsum")).cast("bigint"))
+    return result.drop("_blk", "_in", "_off", "_tot", "_bt", "_bsum")
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

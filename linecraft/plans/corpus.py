@@ -23,7 +23,8 @@ from linecraft.operators.index import running_count as running_counts
 from linecraft.operators.order import global_row_number, smallest
 from linecraft.operators.window import blocked_running_sum, top_k_per_group
 from linecraft.sources.catalog import live_files
-from linecraft.sources.line_tables import line_counts, read_line_bag, read_line_table
+from linecraft.sources.line_tables import (BLOCK_BYTES, line_counts, read_line_bag, read_line_table,
+                                           read_line_table_blocks)
 from linecraft.sources.tables import load, load_lines
 
 CORPUS = "corpus"
@@ -41,10 +42,11 @@ def corpus_files(spark: SparkSession, tables_dir: str,
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str,
-                 folders: Sequence[str] | None = None) -> DataFrame:
+                 folders: Sequence[str] | None = None,
+                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Numbered lines of the live corpus files (see ``read_line_table``)."""
     return read_line_table(load_lines(spark, tables_dir, CORPUS),
-                           corpus_files(spark, tables_dir, folders))
+                           corpus_files(spark, tables_dir, folders), block_bytes)
 
 
 def corpus_bag(spark: SparkSession, tables_dir: str,
@@ -66,9 +68,24 @@ def corpus_tokens(spark: SparkSession, tables_dir: str,
     return tokenize(corpus_lines(spark, tables_dir, folders), keep=["path", "line_no"])
 
 
-def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corpus_tokens_by_doc(spark: SparkSession, tables_dir: str,
+                        folders: Sequence[str] | None = None,
+                        block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, dict]:
+    """Word occurrences ``doc (= path), line_no, word`` for per-doc windows,
+    with the block arguments ``running_count`` needs: none when no file
+    spans several offset blocks, else the reader's block columns."""
+    lines, multi = read_line_table_blocks(load_lines(spark, tables_dir, CORPUS),
+                                          corpus_files(spark, tables_dir, folders), block_bytes)
+    tokens = tokenize(lines.withColumnRenamed("path", "doc"),
+                      keep=["doc", "line_no", "line_block", "one_block"])
+    blocks = {"block": "line_block", "single_block": "one_block"} if multi else {}
+    return tokens, blocks
+
+
+def read_documents(spark: SparkSession, tables_dir: str,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Live corpus files as numbered lines: ``path, doc, line_no, line``."""
-    return corpus_lines(spark, tables_dir).select(
+    return corpus_lines(spark, tables_dir, block_bytes=block_bytes).select(
         "path", F.col("file_name").alias("doc"), "line_no", "line")
 
 
@@ -97,11 +114,12 @@ def term_frequency_by_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     return term_frequency(tokens, doc="doc", by_line=True)
 
 
-def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_count(spark: SparkSession, tables_dir: str,
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cumulative count of each word per file after each line holding it:
     ``word, doc, line_no, n``."""
-    tokens = corpus_tokens(spark, tables_dir).withColumnRenamed("path", "doc")
-    return running_counts(tokens, doc="doc")
+    tokens, blocks = corpus_tokens_by_doc(spark, tables_dir, block_bytes=block_bytes)
+    return running_counts(tokens, doc="doc", **blocks)
 
 
 def min_count_postings(spark: SparkSession, tables_dir: str, min_count: int = 2) -> DataFrame:
@@ -131,11 +149,12 @@ def ranked_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inverted_index(spark: SparkSession, tables_dir: str,
-                   folders: Sequence[str] | None = None, min_count: int = 2) -> DataFrame:
+                   folders: Sequence[str] | None = None, min_count: int = 2,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Running-count index over the live corpus, counts of ``min_count`` or
     more: ``word, postings`` of (doc = path, n)."""
-    tokens = corpus_tokens(spark, tables_dir, folders).withColumnRenamed("path", "doc")
-    return index_running(tokens, doc="doc", min_count=min_count)
+    tokens, blocks = corpus_tokens_by_doc(spark, tables_dir, folders, block_bytes)
+    return index_running(tokens, doc="doc", min_count=min_count, **blocks)
 
 
 def inverted_index_totals(spark: SparkSession, tables_dir: str,

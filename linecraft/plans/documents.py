@@ -40,6 +40,8 @@ def word_count_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inverted_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running-count index over the stored texts, counts of two or more:
     ``word, postings`` of (doc = doc_id, n)."""
+    # A document is one row, so one (word, doc) window is bounded by the
+    # size of a row and needs no blocks.
     return inverted_index(_document_tokens(spark, tables_dir), doc="doc", min_count=2)
 
 

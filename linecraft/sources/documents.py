@@ -18,14 +18,19 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                lines_out: str | None = None) -> DataFrame:
     """One row per line of each stored text: ``id_col, line_no, line``.
 
     Texts split at every CRLF, lone CR or LF; empty pieces are lines, also a
     trailing one after a final break. An empty text is one empty line; a
-    null text has no lines. Other columns of ``docs`` are kept.
+    null text has no lines. Other columns of ``docs`` are kept; with
+    ``lines_out`` the number of lines of each text is added too.
     """
     others = [c for c in docs.columns if c != text_col]
-    exploded = docs.select(*others, F.posexplode(text_lines(F.col(text_col))).alias("_i", "line"))
-    return exploded.select(*[c for c in others], (F.col("_i") + 1).cast("bigint").alias("line_no"),
-                           "line")
+    split_docs = docs.select(*others, text_lines(F.col(text_col)).alias("_pieces"))
+    extra = [F.size("_pieces").cast("bigint").alias(lines_out)] if lines_out else []
+    exploded = split_docs.select(*others, *extra,
+                                 F.posexplode("_pieces").alias("_i", "line"))
+    return exploded.select(*others, *([lines_out] if lines_out else []),
+                           (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from linecraft.functions.text import cr_pieces, row_text
 from linecraft.operators.joins import fits_broadcast
-from linecraft.operators.window import blocked_running_sum
+from linecraft.operators.window import blocked_running_sum, running_sum
 from linecraft.sources.catalog import live_files
 
 # Width of a numbering block in bytes of file offset (64 MiB).
@@ -36,62 +36,105 @@ BLOCK_BYTES = 1 << 26
 
 
 def _file_catalog(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """``files`` plus each file's first delivered offset, for the BOM rule.
+    """``files`` plus each file's first and last delivered offset.
 
-    Both tables have at most one row per listed file, so the size check on
+    The first offset identifies the row that may carry a byte-order mark;
+    both together tell whether a file spans several numbering blocks. Both
+    tables have at most one row per listed file, so the size check on
     ``files`` bounds the broadcast of the result as well.
     """
     small = fits_broadcast(files)
     listed = F.broadcast(files) if small else files
     firsts = (lines.select("file_id", "byte_offset")
               .join(listed.select("file_id"), "file_id", "left_semi")
-              .groupBy("file_id").agg(F.min("byte_offset").alias("first_offset")))
+              .groupBy("file_id").agg(F.min("byte_offset").alias("first_offset"),
+                                      F.max("byte_offset").alias("last_offset")))
     catalog = listed.join(firsts, "file_id", "left")
     return F.broadcast(catalog) if small else catalog
 
 
-def _delivered_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Distinct line rows of the listed files with their text cleaned up."""
-    catalog = _file_catalog(lines, files)
+def _block(offset, width: int = BLOCK_BYTES):
+    return F.floor(offset / F.lit(width))
+
+
+def _spans_blocks(catalog: DataFrame, width: int) -> bool:
+    """True if some listed file has offsets in more than one block."""
+    multi = _block(F.col("first_offset"), width) != _block(F.col("last_offset"), width)
+    return catalog.where(multi).limit(1).count() > 0
+
+
+def _delivered_rows(lines: DataFrame, catalog: DataFrame, width: int = BLOCK_BYTES) -> DataFrame:
+    """Distinct line rows of the catalogued files with their text cleaned up.
+
+    Adds ``line_block``: the row's offset block, or 0 for files that lie in
+    one block.
+    """
     rows = lines.join(catalog, "file_id", "inner")
     rows = rows.dropDuplicates(["file_id", "byte_offset"])
     first = F.col("byte_offset") == F.col("first_offset")
-    return rows.withColumn("text", row_text(F.col("line"), first)).drop("line", "first_offset")
+    one_block = _block(F.col("first_offset"), width) == _block(F.col("last_offset"), width)
+    return (rows.withColumn("text", row_text(F.col("line"), first))
+            .withColumn("_one_block", one_block)
+            .withColumn("line_block",
+                        F.when(one_block, F.lit(0)).otherwise(_block(F.col("byte_offset"), width))
+                        .cast("bigint"))
+            .drop("line", "first_offset", "last_offset"))
 
 
 def read_line_bag(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the listed files without numbering: ``file_id, input_set,
     path, file_name, line``. Cheaper than ``read_line_table`` when positions
     are not needed (one shuffle, for removing repeated deliveries)."""
-    rows = _delivered_rows(lines, files)
+    rows = _delivered_rows(lines, _file_catalog(lines, files))
     return rows.select("file_id", "input_set", "path", "file_name",
                        F.explode(cr_pieces(F.col("text"))).alias("line"))
 
 
 def line_counts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Number of lines of every listed file that has rows: ``file_id, lines``."""
-    rows = _delivered_rows(lines, files)
+    rows = _delivered_rows(lines, _file_catalog(lines, files))
     return rows.groupBy("file_id").agg(
         F.sum(F.size(cr_pieces(F.col("text")))).cast("bigint").alias("lines"))
 
 
-def read_line_table(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Numbered lines of the listed files.
+def read_line_table_blocks(lines: DataFrame, files: DataFrame,
+                           block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, bool]:
+    """Numbered lines of the listed files, and whether any file spans blocks.
 
-    Returns ``file_id, input_set, path, file_name, line_no, line``.
-    ``files`` is a catalog of file versions to read (see ``live_files``).
+    Returns ``file_id, input_set, path, file_name, line_no, line,
+    file_lines, line_block, one_block``: ``file_lines`` is the number of
+    lines of the row's file, ``line_block`` the offset block the line came
+    from (0 for files within one block) and ``one_block`` whether the file
+    lies in one block; later per-file windows can reuse them as blocks. When no file spans blocks, which the small file catalog
+    tells before the plan is built, numbering is one window per file with
+    no block-offset table at all. ``block_bytes`` is the block width.
     """
-    rows = _delivered_rows(lines, files)
+    catalog = _file_catalog(lines, files)
+    rows = _delivered_rows(lines, catalog, block_bytes)
     rows = rows.withColumn("_pieces", F.size(cr_pieces(F.col("text"))).cast("bigint"))
-    numbered = blocked_running_sum(
-        rows, keys=["file_id"], order="byte_offset", value="_pieces",
-        block=F.floor(F.col("byte_offset") / F.lit(BLOCK_BYTES)), out="_start", exclusive=True)
-    return numbered.select(
+    multi = _spans_blocks(catalog, block_bytes)
+    if multi:
+        numbered = blocked_running_sum(
+            rows, keys=["file_id"], order="byte_offset", value="_pieces",
+            block=F.col("line_block"), out="_start", exclusive=True,
+            single_block=F.col("_one_block"), total_out="file_lines")
+    else:
+        numbered = running_sum(rows, keys=["file_id"], order="byte_offset", value="_pieces",
+                               out="_start", exclusive=True, total_out="file_lines")
+    result = numbered.select(
         "file_id", "input_set", "path", "file_name",
         F.posexplode(cr_pieces(F.col("text"))).alias("_i", "line"),
-        "_start",
+        "_start", "file_lines", "line_block", "_one_block",
     ).select("file_id", "input_set", "path", "file_name",
-             (F.col("_start") + F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+             (F.col("_start") + F.col("_i") + 1).cast("bigint").alias("line_no"), "line",
+             "file_lines", "line_block", F.col("_one_block").alias("one_block"))
+    return result, multi
+
+
+def read_line_table(lines: DataFrame, files: DataFrame,
+                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Numbered lines of the listed files (see ``read_line_table_blocks``)."""
+    return read_line_table_blocks(lines, files, block_bytes)[0]
 
 
 def read_documents(catalog: DataFrame, lines: DataFrame, input_set: str = "corpus",
