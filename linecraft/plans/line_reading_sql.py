@@ -1,8 +1,8 @@
 """DuckDB SQL that states the line-reading rules, for checking the readers.
 
 ``live_lines_sql(table, input_set)`` gives a WITH clause defining ``live``
-(live, visible files of the set) and ``lines`` (path, doc, line_no, line):
-the current version per path by latest ``arrived_at`` then larger
+(live, visible files of the set) and ``lines`` (file_id, path, doc, line_no,
+line): the current version per path by latest ``arrived_at`` then larger
 ``file_id``; repeated (file_id, byte_offset) rows once; null lines empty;
 a leading U+FEFF dropped from each file's first row; one trailing CR
 dropped from every row; rows split at the remaining CRs and numbered per
@@ -19,10 +19,7 @@ cur AS (
   SELECT file_id, path, file_name, deleted,
          row_number() OVER (PARTITION BY path ORDER BY arrived_at DESC, file_id DESC) AS rn
   FROM text_files WHERE input_set = '{input_set}'),
-live AS (
-  SELECT file_id, path, file_name FROM cur
-  WHERE rn = 1 AND NOT deleted
-    AND NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))),
+{live},
 delivered AS (
   SELECT file_id, byte_offset, any_value(line) AS line FROM {table}
   WHERE file_id IN (SELECT file_id FROM live) GROUP BY file_id, byte_offset),
@@ -45,19 +42,39 @@ starts AS (
 numbered AS (
   SELECT file_id, start, unnest(parts) AS line, generate_subscripts(parts, 1) AS i FROM starts),
 lines AS (
-  SELECT l.path, l.file_name AS doc, CAST(n.start + n.i AS BIGINT) AS line_no, n.line
+  SELECT n.file_id, l.path, l.file_name AS doc, CAST(n.start + n.i AS BIGINT) AS line_no, n.line
   FROM numbered n JOIN live l USING (file_id)),
 toks AS (
   SELECT path, doc, line_no, unnest(regexp_extract_all(line, {word_pattern})) AS word FROM lines)
 """
 
 
+# The current, visible version of every path that is not removed.
+_LIVE_CURRENT = """live AS (
+  SELECT file_id, path, file_name FROM cur
+  WHERE rn = 1 AND NOT deleted
+    AND NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')))"""
+
+# Every visible version that is not a removal, superseded ones included.
+_LIVE_ALL_VERSIONS = """live AS (
+  SELECT file_id, path, file_name FROM text_files
+  WHERE input_set = '{input_set}' AND NOT deleted
+    AND NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')))"""
+
+
 def live_lines_sql(table: str, input_set: str) -> str:
     """WITH clause (without the WITH keyword) defining live, lines and toks."""
-    return _LIVE_LINES_TEMPLATE.format(table=table, input_set=input_set,
+    return _LIVE_LINES_TEMPLATE.format(table=table, input_set=input_set, live=_LIVE_CURRENT,
                                        word_pattern=WORD_PATTERN_SQL)
 
 
+def version_lines_sql(table: str, input_set: str) -> str:
+    """Like ``live_lines_sql``, but over every visible version ever delivered."""
+    return _LIVE_LINES_TEMPLATE.format(
+        table=table, input_set=input_set, word_pattern=WORD_PATTERN_SQL,
+        live=_LIVE_ALL_VERSIONS.format(input_set=input_set))
+
+
 CORPUS_LINES_SQL = "WITH " + live_lines_sql("text_lines", "corpus")
 RECORD_LINES_SQL = "WITH " + live_lines_sql("record_lines", "records")
 NUMBER_LINES_SQL = "WITH " + live_lines_sql("number_lines", "numbers")

@@ -83,10 +83,11 @@ def _delivered_rows(lines: DataFrame, catalog: DataFrame, width: int = BLOCK_BYT
 
 def read_line_bag(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines of the listed files without numbering: ``file_id, input_set,
-    path, file_name, line``. Cheaper than ``read_line_table`` when positions
+    path, file_name, line`` and any further columns of ``files``. Cheaper than ``read_line_table`` when positions
     are not needed (one shuffle, for removing repeated deliveries)."""
     rows = _delivered_rows(lines, _file_catalog(lines, files))
-    return rows.select("file_id", "input_set", "path", "file_name",
+    extra = [c for c in files.columns if c not in ("file_id", "input_set", "path", "file_name")]
+    return rows.select("file_id", "input_set", "path", "file_name", *extra,
                        F.explode(cr_pieces(F.col("text"))).alias("line"))
 
 
