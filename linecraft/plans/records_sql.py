@@ -2,9 +2,10 @@
 
 from linecraft.plans.line_reading_sql import RECORD_LINES_SQL as _W
 
-# Valid record lines: trimmed of spaces and tabs, Y-M-D (4, 1-2, 1-2 ASCII
-# digits, a real date), spaces or tabs, and a code of ASCII letters.
-_PARSED = r""", trimmed AS (SELECT path, line_no, line, trim(line, ' ' || chr(9)) AS t FROM lines)
+# CTEs ending in ``parsed``, over ``lines``. Valid record lines: trimmed of
+# spaces and tabs, Y-M-D (4, 1-2, 1-2 ASCII digits, a real date), spaces or
+# tabs, and a code of ASCII letters.
+PARSED_CTES = r""", trimmed AS (SELECT path, line_no, line, trim(line, ' ' || chr(9)) AS t FROM lines)
 , matched AS (SELECT path, line_no, line, t,
     regexp_extract(t, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})[ \t]+([A-Za-z]+)$',
                    ['y', 'm', 'd', 'code']) AS f
@@ -16,15 +17,15 @@ _PARSED = r""", trimmed AS (SELECT path, line_no, line, trim(line, ' ' || chr(9)
     f.code AS code FROM matched)
 """
 
-PARSE_RECORDS_SQL = _W + _PARSED + (
+PARSE_RECORDS_SQL = _W + PARSED_CTES + (
     "SELECT path, line_no, day, code FROM parsed WHERE day IS NOT NULL")
-RECORD_REJECTS_SQL = _W + _PARSED + (
+RECORD_REJECTS_SQL = _W + PARSED_CTES + (
     "SELECT path, line_no, line FROM parsed WHERE day IS NULL AND t <> ''")
-RECORD_DAY_COUNTS_SQL = _W + _PARSED + (
+RECORD_DAY_COUNTS_SQL = _W + PARSED_CTES + (
     "SELECT day, count(*) AS n FROM parsed WHERE day IS NOT NULL GROUP BY day")
-COUNT_BY_CODE_SQL = _W + _PARSED + (
+COUNT_BY_CODE_SQL = _W + PARSED_CTES + (
     "SELECT code, count(*) AS n FROM parsed WHERE day IS NOT NULL GROUP BY code")
-DISTINCT_DAY_CODES_SQL = _W + _PARSED + (
+DISTINCT_DAY_CODES_SQL = _W + PARSED_CTES + (
     "SELECT DISTINCT day, code FROM parsed WHERE day IS NOT NULL")
 DEDUP_LINES_SQL = _W + "SELECT DISTINCT line FROM lines"
 DEDUP_LINES_NUMBERED_SQL = _W + (

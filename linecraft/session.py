@@ -3,8 +3,10 @@
 Every job in this package is a plain DataFrame program, so any SparkSession
 works. ``build_session`` only bundles the settings the jobs are tuned for:
 adaptive execution (coalescing small shuffles, splitting skewed join
-partitions, runtime broadcast of small join sides) and UTC as the session
-time zone so that calendar days are never shifted.
+partitions, runtime broadcast of small join sides), UTC as the session
+time zone so that calendar days are never shifted, and the RocksDB state
+store, which keeps streaming state (such as the delivered-row keys of a
+deduplicating stream) on local disk rather than on the executor heap.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "linecraft",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
