@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linecraft.functions.postings import postings_from_ranked, ranked_posting
+from linecraft.functions.postings import postings_from_sorted, ranked_posting
 from linecraft.functions.text import WORD_SEPARATORS
 
 
@@ -51,15 +51,28 @@ def filter_min_count(df: DataFrame, n: str = "n", min_count: int = 2) -> DataFra
 
 
 def collect_postings(tf: DataFrame, key: str = "word", doc: str = "doc", n: str = "n",
-                     by_count: bool = True) -> DataFrame:
+                     by_count: bool = True, slices: int = 1) -> DataFrame:
     """Gather each key's (doc, n) rows into one list ``postings``.
 
     With ``by_count`` the list runs from the highest count down, ties by doc
     ascending; otherwise by doc ascending. The flat (key, doc, n) table
     stays the better form when one key's list is too large for one row.
+
+    With ``slices`` > 1 each key's rows are first collected and sorted in
+    that many slices (by a hash of doc and n) in separate tasks, and the
+    key's task only merges the sorted runs, which the sort does in close to
+    linear time; a hot key's sorting work is spread at the price of one
+    more shuffle.
     """
     if by_count:
         item = ranked_posting(F.col(doc), F.col(n))
-        return tf.groupBy(key).agg(postings_from_ranked(F.collect_list(item)).alias("postings"))
-    item = F.struct(F.col(doc).alias("doc"), F.col(n).alias("n"))
-    return tf.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("postings"))
+    else:
+        item = F.struct(F.col(doc).alias("doc"), F.col(n).alias("n"))
+    if slices > 1:
+        part = F.pmod(F.xxhash64(F.col(doc), F.col(n)), F.lit(slices)).alias("_slice")
+        runs = tf.groupBy(key, part).agg(F.sort_array(F.collect_list(item)).alias("_run"))
+        items = runs.groupBy(key).agg(F.sort_array(F.flatten(F.collect_list("_run"))).alias("_i"))
+    else:
+        items = tf.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias("_i"))
+    postings = postings_from_sorted(F.col("_i")) if by_count else F.col("_i")
+    return items.select(key, postings.alias("postings"))

@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from linecraft.operators.aggregate import collect_postings
 from linecraft.operators.order import global_row_number
 from linecraft.operators.window import blocked_running_sum, top_k_per_group
 from linecraft.plans import corpus, corpus_sql
@@ -68,3 +69,18 @@ def test_top_k_per_group_with_slices(spark):
         part = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, r[1]) for i, r in enumerate(part)]
     assert got == sorted(want)
+
+
+@pytest.mark.parametrize("by_count", [True, False])
+def test_sliced_postings_equal_plain_ones_for_a_hot_word(spark, by_count):
+    rows = ([("hot", f"d{i % 37}", i) for i in range(600)]
+            + [("cold", "d1", 3), ("cold", "d0", 3), ("rare", "d9", 1)])
+    df = spark.createDataFrame(rows, "word string, doc string, n long").repartition(5)
+    plain = {r["word"]: r["postings"] for r in
+             collect_postings(df, by_count=by_count).collect()}
+    sliced = {r["word"]: r["postings"] for r in
+              collect_postings(df, by_count=by_count, slices=4).collect()}
+    assert sliced == plain
+    key = (lambda p: (-p[1], p[0])) if by_count else (lambda p: (p[0], p[1]))
+    want = sorted(((d, n) for w, d, n in rows if w == "hot"), key=key)
+    assert [(p["doc"], p["n"]) for p in sliced["hot"]] == want
