@@ -20,6 +20,7 @@ from linecraft.operators.aggregate import (collect_postings, count_by, filter_mi
 from linecraft.operators.index import inverted_index as index_running
 from linecraft.operators.index import inverted_index_totals as index_totals
 from linecraft.operators.index import running_count as running_counts
+from linecraft.operators.joins import broadcast_if_small
 from linecraft.operators.order import global_row_number, smallest
 from linecraft.operators.window import blocked_running_sum, top_k_per_group
 from linecraft.sources.catalog import live_files
@@ -29,6 +30,9 @@ from linecraft.sources.tables import load, load_lines
 
 CORPUS = "corpus"
 
+# Files per ranking block of a word's postings of equal count.
+DOC_BLOCK = 1 << 16
+
 # Words looked up by ``index_lookup`` when no list is given: a few corpus
 # words, a date-like token, a capitalised variant and a word that is absent.
 DEFAULT_LOOKUP_WORDS = ("zygrilio", "treskaiza", "dychaisy", "Zygrilio", "2012-1-15",
@@ -134,17 +138,26 @@ def postings_by_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return postings.withColumn("n_docs", F.size("postings").cast("bigint"))
 
 
-def ranked_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ranked_postings(spark: SparkSession, tables_dir: str,
+                    doc_block: int = DOC_BLOCK) -> DataFrame:
     """Each word's files ranked by count, highest first, ties by doc:
     ``word, pos, doc, n``.
 
     The rank is a running count in (n desc, doc) order per word, computed in
-    blocks of equal n, so a word found in most files is still ranked by many
-    tasks.
+    blocks: rows of equal n are cut by the doc's place in the sorted list of
+    files into ranges of ``doc_block`` files, so no block holds more than
+    that many rows, even for a word found once in most files. The files are
+    numbered by the skew-safe global numbering; the block table that adds
+    each block's offset has one row per (word, block).
     """
     tf = term_frequency_by_path(spark, tables_dir).withColumn("_one", F.lit(1).cast("bigint"))
+    docs = corpus_files(spark, tables_dir).select(F.col("path").alias("doc"))
+    numbered = global_row_number(docs, [F.col("doc")], pos="_doc_no")
+    tf = tf.join(broadcast_if_small(numbered), "doc")
+    block = F.struct((-F.col("n")).alias("m"),
+                     F.floor((F.col("_doc_no") - 1) / F.lit(doc_block)).alias("b"))
     ranked = blocked_running_sum(tf, keys=["word"], order=[F.col("n").desc(), F.col("doc")],
-                                 value="_one", block=-F.col("n"), out="pos")
+                                 value="_one", block=block, out="pos")
     return ranked.select("word", "pos", "doc", "n")
 
 

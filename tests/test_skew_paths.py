@@ -84,3 +84,10 @@ def test_sliced_postings_equal_plain_ones_for_a_hot_word(spark, by_count):
     key = (lambda p: (-p[1], p[0])) if by_count else (lambda p: (p[0], p[1]))
     want = sorted(((d, n) for w, d, n in rows if w == "hot"), key=key)
     assert [(p["doc"], p["n"]) for p in sliced["hot"]] == want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_ranked_postings_with_tiny_doc_blocks(spark, data_dir, folder):
+    tables_dir = os.path.join(data_dir, folder)
+    assert_same(corpus.ranked_postings(spark, tables_dir, doc_block=2), tables_dir,
+                corpus_sql.SORT_POSTINGS_SQL)
