@@ -12,9 +12,10 @@ nothing.
 * Append-only outputs use the Parquet file sink, whose commit log makes
   each micro-batch's files visible exactly once.
 
-Each job runs the stream until the files present at its start are
-processed (``availableNow``) and returns the resulting table; in
-production the same query runs with a processing-time trigger instead.
+Each job function runs the stream until the files present at its start
+are processed (``availableNow``) and returns the resulting table;
+``start_stream`` starts the same query with a processing-time trigger and
+returns the running query.
 """
 
 from __future__ import annotations
@@ -29,10 +30,25 @@ from linecraft.sources.tables import LINE_TABLE_OF_SET, load
 from linecraft.streaming.line_stream import read_line_rows, stream_lines
 
 
+def _start(writer, checkpoint: str, path: str | None = None,
+           processing_time: str | None = None):
+    """Start a configured stream writer and return its StreamingQuery.
+
+    Without ``processing_time`` the query processes the input present at its
+    start and stops (``availableNow``); with it, it keeps running and starts
+    a micro-batch at that interval.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    else:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path) if path else writer.start()
+
+
 def _run(writer, checkpoint: str, path: str | None = None) -> None:
-    """Start a configured stream writer, process what is available, stop."""
-    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    """Process what is available now, then stop."""
+    query = _start(writer, checkpoint, path)
     query.awaitTermination()
     query.stop()
 
@@ -53,6 +69,15 @@ def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
 
 
+def _word_count_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
+    words = tokenize(_lines(spark, tables_dir, "corpus", source, max_files_per_trigger))
+    running = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts_table = f"{state_dir}/counts"
+    writer = (running.writeStream.outputMode("update")
+              .foreachBatch(lambda df, batch_id: _write_batch(df, counts_table, batch_id)))
+    return writer, None
+
+
 def streaming_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,13 +89,9 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, state_dir: str |
     every word.
     """
     state_dir = state_dir or fresh_folder(spark, "streaming-word-count")
-    counts_table = f"{state_dir}/counts"
-    words = tokenize(_lines(spark, tables_dir, "corpus", source, max_files_per_trigger))
-    running = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = (running.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: _write_batch(df, counts_table, batch_id)))
-    _run(writer, f"{state_dir}/checkpoint")
-    return latest_word_counts(spark, counts_table)
+    _run(*_with_checkpoint(_word_count_writer(spark, tables_dir, state_dir, source,
+                                              max_files_per_trigger), state_dir))
+    return latest_word_counts(spark, f"{state_dir}/counts")
 
 
 def latest_word_counts(spark: SparkSession, counts_table: str) -> DataFrame:
@@ -80,6 +101,12 @@ def latest_word_counts(spark: SparkSession, counts_table: str) -> DataFrame:
         F.max_by("n", "batch_id").cast("bigint").alias("n"))
 
 
+def _dedup_lines_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
+    lines = _lines(spark, tables_dir, "records", source, max_files_per_trigger)
+    distinct = lines.select("line").dropDuplicates(["line"])
+    return distinct.writeStream.outputMode("append").format("parquet"), f"{state_dir}/lines"
+
+
 def streaming_dedup_lines(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                           source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
@@ -89,28 +116,16 @@ def streaming_dedup_lines(spark: SparkSession, tables_dir: str, state_dir: str |
     Parquet file sink at ``<state>/lines``.
     """
     state_dir = state_dir or fresh_folder(spark, "streaming-dedup-lines")
-    out = f"{state_dir}/lines"
-    lines = _lines(spark, tables_dir, "records", source, max_files_per_trigger)
-    distinct = lines.select("line").dropDuplicates(["line"])
-    _run(distinct.writeStream.outputMode("append").format("parquet"),
-         f"{state_dir}/checkpoint", out)
-    return spark.read.schema("line string").parquet(out)
+    _run(*_with_checkpoint(_dedup_lines_writer(spark, tables_dir, state_dir, source,
+                                               max_files_per_trigger), state_dir))
+    return spark.read.schema("line string").parquet(f"{state_dir}/lines")
 
 
 def _parsed_records(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_rec", record_fields(F.col("line")))
 
 
-def streaming_record_day_counts(spark: SparkSession, tables_dir: str,
-                                state_dir: str | None = None, source: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid records per day over the whole stream, late ones included: ``day, n``.
-
-    Each micro-batch writes its per-day counts to ``<state>/day_counts`` and
-    its invalid, non-blank lines to the side table ``<state>/quarantine``;
-    the totals are the sums over all batches.
-    """
-    state_dir = state_dir or fresh_folder(spark, "streaming-record-day-counts")
+def _record_day_counts_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
     counts_table, quarantine = f"{state_dir}/day_counts", f"{state_dir}/quarantine"
     parsed = _parsed_records(_lines(spark, tables_dir, "records", source,
                                     max_files_per_trigger))
@@ -124,9 +139,22 @@ def streaming_record_day_counts(spark: SparkSession, tables_dir: str,
         _write_batch(rejected.select("file_id", "byte_offset", "line"), quarantine, batch_id)
         batch.unpersist()
 
-    _run(parsed.writeStream.outputMode("append").foreachBatch(write),
-         f"{state_dir}/checkpoint")
-    return total_day_counts(spark, counts_table)
+    return parsed.writeStream.outputMode("append").foreachBatch(write), None
+
+
+def streaming_record_day_counts(spark: SparkSession, tables_dir: str,
+                                state_dir: str | None = None, source: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid records per day over the whole stream, late ones included: ``day, n``.
+
+    Each micro-batch writes its per-day counts to ``<state>/day_counts`` and
+    its invalid, non-blank lines to the side table ``<state>/quarantine``;
+    the totals are the sums over all batches.
+    """
+    state_dir = state_dir or fresh_folder(spark, "streaming-record-day-counts")
+    _run(*_with_checkpoint(_record_day_counts_writer(spark, tables_dir, state_dir, source,
+                                                     max_files_per_trigger), state_dir))
+    return total_day_counts(spark, f"{state_dir}/day_counts")
 
 
 def total_day_counts(spark: SparkSession, counts_table: str) -> DataFrame:
@@ -141,6 +169,21 @@ def quarantined_records(spark: SparkSession, state_dir: str) -> DataFrame:
                          "file_id bigint, byte_offset bigint, line string")
 
 
+def _closed_day_counts_writer(spark, tables_dir, state_dir, source, max_files_per_trigger,
+                              allowed_lateness: str = "1 day"):
+    parsed = _parsed_records(_lines(spark, tables_dir, "records", source,
+                                    max_files_per_trigger))
+    events = parsed.where(F.col("_rec").isNotNull()).select(
+        F.col("_rec.day").cast("timestamp").alias("event_time"))
+    closed = (events.withWatermark("event_time", allowed_lateness)
+              .groupBy(F.window("event_time", "1 day"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select(F.to_date(F.col("window.start")).alias("day"),
+                      F.col("n").cast("bigint").alias("n")))
+    return (closed.writeStream.outputMode("append").format("parquet"),
+            f"{state_dir}/closed_days")
+
+
 def windowed_record_counts_watermark(spark: SparkSession, tables_dir: str,
                                      state_dir: str | None = None, source: str | None = None,
                                      max_files_per_trigger: int | None = None,
@@ -148,22 +191,41 @@ def windowed_record_counts_watermark(spark: SparkSession, tables_dir: str,
     """Daily record counts finalized by an event-time watermark: ``day, n``.
 
     The event time is the record's day. The watermark trails the latest day
-    seen by ``allowed_lateness``; a record for a day already behind the
-    watermark is dropped, and a day is emitted once, with its final count,
+    seen by ``allowed_lateness``; a record for a day whose count was already
+    emitted is dropped, and a day is emitted once, with its final count,
     when the watermark passes its end. Days still open when the available
     input is processed stay in the checkpointed state and are not returned.
     """
     state_dir = state_dir or fresh_folder(spark, "windowed-record-counts")
-    out = f"{state_dir}/closed_days"
-    parsed = _parsed_records(_lines(spark, tables_dir, "records", source,
-                                    max_files_per_trigger))
-    events = parsed.where(F.col("_rec").isNotNull()).select(
-        F.col("_rec.day").cast("timestamp").alias("event_time"))
-    closed = (events.withWatermark("event_time", allowed_lateness)
-              .groupBy(F.window("event_time", "1 day"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.to_date(F.col("window.start")).alias("day"),
-                      F.col("n").cast("bigint").alias("n")))
-    _run(closed.writeStream.outputMode("append").format("parquet"),
-         f"{state_dir}/checkpoint", out)
-    return spark.read.schema("day date, n bigint").parquet(out)
+    writer = _closed_day_counts_writer(spark, tables_dir, state_dir, source,
+                                       max_files_per_trigger, allowed_lateness)
+    _run(*_with_checkpoint(writer, state_dir))
+    return spark.read.schema("day date, n bigint").parquet(f"{state_dir}/closed_days")
+
+
+def _with_checkpoint(writer_and_path, state_dir: str):
+    writer, path = writer_and_path
+    return writer, f"{state_dir}/checkpoint", path
+
+
+# Writer builders of the streaming jobs, by job name.
+WRITERS = {
+    "streaming_word_count": _word_count_writer,
+    "streaming_dedup_lines": _dedup_lines_writer,
+    "streaming_record_day_counts": _record_day_counts_writer,
+    "windowed_record_counts_watermark": _closed_day_counts_writer,
+}
+
+
+def start_stream(spark: SparkSession, job: str, tables_dir: str, state_dir: str,
+                 processing_time: str = "1 minute", source: str | None = None,
+                 max_files_per_trigger: int | None = None):
+    """Start a streaming job that keeps running; returns its StreamingQuery.
+
+    ``state_dir`` holds the checkpoint and outputs; stopping the query and
+    starting it again with the same folder resumes where it stopped. The
+    job's tables are read with the same functions as above, for example
+    ``latest_word_counts(spark, state_dir + "/counts")``.
+    """
+    writer, path = WRITERS[job](spark, tables_dir, state_dir, source, max_files_per_trigger)
+    return _start(writer, f"{state_dir}/checkpoint", path, processing_time)

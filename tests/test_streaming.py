@@ -138,3 +138,16 @@ def test_record_day_counts_keep_late_records(spark, tmp_path):
         datetime.date(2020, 1, 1): 2, datetime.date(2020, 1, 5): 1}
     rejected = [(r["file_id"], r["line"]) for r in jobs.quarantined_records(spark, state).collect()]
     assert rejected == [(2, "not a record")]
+
+
+def test_started_stream_reaches_the_same_counts(spark, data_dir, tmp_path):
+    tables_dir = os.path.join(data_dir, "odd")
+    state = str(tmp_path / "state")
+    query = jobs.start_stream(spark, "streaming_word_count", tables_dir, state,
+                              processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same(jobs.latest_word_counts(spark, state + "/counts"), tables_dir,
+                jobs_sql.STREAMING_WORD_COUNT_SQL)
