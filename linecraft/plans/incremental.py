@@ -33,7 +33,7 @@ from linecraft.functions.postings import postings_from_ranked, ranked_posting
 from linecraft.functions.text import is_hidden_name
 from linecraft.operators.aggregate import count_by, tokenize
 from linecraft.operators.joins import broadcast_if_small
-from linecraft.session import fresh_folder
+from linecraft.session import MAX_BROADCAST_ROWS, fresh_folder
 from linecraft.sources.catalog import visible_versions
 from linecraft.sources.line_tables import read_line_bag
 from linecraft.sources.tables import load, load_lines
@@ -181,13 +181,26 @@ def word_count_incremental(spark: SparkSession, tables_dir: str, state_dir: str
     return spark.read.parquet(_snapshot(state_dir, last))
 
 
+def _daily_sizes(table: DataFrame) -> dict:
+    """Rows per day of a materialized change table (one small row per day)."""
+    return {row["day"].isoformat(): row["count"] for row in table.groupBy("day").count().collect()}
+
+
+def _broadcast_if(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
+
+
 def index_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                  through: str | None = None) -> DataFrame:
     """Maintain the corpus totals index batch by batch; return the last index.
 
     A batch drops the postings of every path touched that day and adds the
-    postings of the paths' new live versions; only words that had or get
-    such a posting are regrouped, all other index rows are carried over.
+    postings of the paths' new live versions. Only the affected words (the
+    words of the touched paths' versions before and after the day) are
+    regrouped; when they are few enough to broadcast, the rows of all other
+    words are copied from the previous snapshot without a shuffle. The
+    affected words, the new postings and their daily sizes are worked out
+    for all pending days in one pass, so a batch runs as one job.
     """
     state_dir = state_dir or fresh_folder(spark, "index-upsert")
     catalog = load(spark, tables_dir, "text_files")
@@ -197,30 +210,37 @@ def index_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     if days:
         changes = daily_path_changes(catalog, "corpus").where(
             _pending(F.col("day"), last, through))
-        added_versions = changes.where(F.col("after_id").isNotNull()).select(
-            "day", F.col("after_id").alias("file_id"), F.col("path").alias("doc"))
-        counts = _version_word_counts(load_lines(spark, tables_dir, "corpus"),
-                                      _versions_of(changes, "after_id"))
-        added = counts.join(broadcast_if_small(added_versions), "file_id").select(
-            "day", "word", "doc", "n")
+        both = (changes.select("day", F.col("before_id").alias("file_id"),
+                               F.col("path").alias("doc"), F.lit(False).alias("new"))
+                .unionByName(changes.select("day", F.col("after_id").alias("file_id"),
+                                            F.col("path").alias("doc"), F.lit(True).alias("new")))
+                .where(F.col("file_id").isNotNull()))
+        versions = _versions_of(changes, "before_id").unionByName(
+            _versions_of(changes, "after_id")).dropDuplicates(["file_id"])
+        counts = _version_word_counts(load_lines(spark, tables_dir, "corpus"), versions)
+        per_day = counts.join(broadcast_if_small(both), "file_id")
         scratch = fresh_folder(spark, "index-changes")
-        added = _materialize(added, f"{scratch}/added")
+        added = _materialize(per_day.where("new").select("day", "word", "doc", "n"),
+                             f"{scratch}/added")
+        affected = _materialize(per_day.select("day", "word").distinct(), f"{scratch}/affected")
         touched = _materialize(changes.select("day", F.col("path").alias("doc")),
                                f"{scratch}/touched")
+        touched_rows, affected_rows = _daily_sizes(touched), _daily_sizes(affected)
         for day in days:
             day_added = _only_day(added, day).select("word", "doc", "n")
             if last is None:
                 regrouped, kept = day_added, None
             else:
                 index = spark.read.parquet(_snapshot(state_dir, last))
-                old = index.select("word", F.explode("postings").alias("p")).select(
-                    "word", F.col("p.doc").alias("doc"), F.col("p.n").alias("n"))
-                gone = broadcast_if_small(_only_day(touched, day).select("doc"))
-                affected = (old.join(gone, "doc", "left_semi").select("word")
-                            .unionByName(day_added.select("word")).distinct())
-                regrouped = (old.join(affected, "word", "left_semi")
+                gone = _broadcast_if(_only_day(touched, day).select("doc"),
+                                     touched_rows.get(day, 0))
+                words = _broadcast_if(_only_day(affected, day).select("word"),
+                                      affected_rows.get(day, 0))
+                regrouped = (index.join(words, "word", "left_semi")
+                             .select("word", F.explode("postings").alias("p"))
+                             .select("word", F.col("p.doc").alias("doc"), F.col("p.n").alias("n"))
                              .join(gone, "doc", "left_anti").unionByName(day_added))
-                kept = index.join(affected, "word", "left_anti")
+                kept = index.join(words, "word", "left_anti")
             grouped = regrouped.groupBy("word").agg(postings_from_ranked(
                 F.collect_list(ranked_posting(F.col("doc"), F.col("n")))).alias("postings"))
             result = grouped if kept is None else kept.unionByName(grouped)
