@@ -135,6 +135,24 @@ def _only_day(table: DataFrame, day: str) -> DataFrame:
     return table.where(F.col("day") == F.lit(datetime.date.fromisoformat(day)))
 
 
+def _merge_counts(table: DataFrame, delta: DataFrame, delta_rows: int) -> DataFrame:
+    """``table`` (word, n) plus ``delta`` (word, n), zero counts not yet dropped.
+
+    A delta small enough to broadcast is added to the table's rows where
+    they are, and its words missing from the table are appended, so the
+    table is read twice but never shuffled; a larger delta is merged by a
+    grouped sum.
+    """
+    if delta_rows > MAX_BROADCAST_ROWS:
+        return table.unionByName(delta).groupBy("word").agg(F.sum("n").alias("n"))
+    change = F.broadcast(delta.select("word", F.col("n").alias("_dn")))
+    updated = table.join(change, "word", "left").select(
+        "word", (F.col("n") + F.coalesce(F.col("_dn"), F.lit(0))).alias("n"))
+    present = table.join(change, "word", "left_semi").select("word")
+    fresh = delta.join(F.broadcast(present), "word", "left_anti").select("word", "n")
+    return updated.unionByName(fresh)
+
+
 def word_count_incremental(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                            through: str | None = None) -> DataFrame:
     """Maintain the corpus word count batch by batch; return the last table.
@@ -167,11 +185,12 @@ def word_count_incremental(spark: SparkSession, tables_dir: str, state_dir: str
                  .where(F.col("n") != 0))
         scratch = fresh_folder(spark, "word-count-deltas")
         deltas = _materialize(delta, scratch)
+        delta_rows = _daily_sizes(deltas)
         for day in days:
             step = _only_day(deltas, day).select("word", "n")
             if last is not None:
-                step = (spark.read.parquet(_snapshot(state_dir, last)).unionByName(step)
-                        .groupBy("word").agg(F.sum("n").alias("n")))
+                step = _merge_counts(spark.read.parquet(_snapshot(state_dir, last)), step,
+                                     delta_rows.get(day, 0))
             (step.where(F.col("n") != 0).select("word", F.col("n").cast("bigint").alias("n"))
              .write.mode("overwrite").parquet(_snapshot(state_dir, day)))
             last = day
