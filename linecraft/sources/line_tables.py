@@ -29,19 +29,22 @@ from pyspark.sql import functions as F
 from linecraft.functions.text import cr_pieces, row_text
 from linecraft.operators.joins import fits_broadcast
 from linecraft.operators.window import blocked_running_sum, running_sum
+from linecraft.session import storage_root
 from linecraft.sources.catalog import live_files
 
 # Width of a numbering block in bytes of file offset (64 MiB).
 BLOCK_BYTES = 1 << 26
 
 
-def _file_catalog(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _file_catalog(lines: DataFrame, files: DataFrame, materialize: bool = False) -> DataFrame:
     """``files`` plus each file's first and last delivered offset.
 
     The first offset identifies the row that may carry a byte-order mark;
     both together tell whether a file spans several numbering blocks. Both
     tables have at most one row per listed file, so the size check on
-    ``files`` bounds the broadcast of the result as well.
+    ``files`` bounds the broadcast of the result as well. With
+    ``materialize`` the catalog is checkpointed, so a caller that reads it
+    more than once scans the line table's offsets only once.
     """
     small = fits_broadcast(files)
     listed = F.broadcast(files) if small else files
@@ -50,6 +53,9 @@ def _file_catalog(lines: DataFrame, files: DataFrame) -> DataFrame:
               .groupBy("file_id").agg(F.min("byte_offset").alias("first_offset"),
                                       F.max("byte_offset").alias("last_offset")))
     catalog = listed.join(firsts, "file_id", "left")
+    if materialize:
+        storage_root(catalog.sparkSession)
+        catalog = catalog.checkpoint(eager=True)
     return F.broadcast(catalog) if small else catalog
 
 
@@ -110,7 +116,7 @@ def read_line_table_blocks(lines: DataFrame, files: DataFrame,
     tells before the plan is built, numbering is one window per file with
     no block-offset table at all. ``block_bytes`` is the block width.
     """
-    catalog = _file_catalog(lines, files)
+    catalog = _file_catalog(lines, files, materialize=True)
     rows = _delivered_rows(lines, catalog, block_bytes)
     rows = rows.withColumn("_pieces", F.size(cr_pieces(F.col("text"))).cast("bigint"))
     multi = _spans_blocks(catalog, block_bytes)
