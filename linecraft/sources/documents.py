@@ -28,9 +28,13 @@ def split_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``lines_out`` the number of lines of each text is added too.
     """
     others = [c for c in docs.columns if c != text_col]
-    split_docs = docs.select(*others, text_lines(F.col(text_col)).alias("_pieces"))
+    # A non-null text splits into at least one piece, so after dropping null
+    # texts the outer explode yields the same rows; unlike the inner one it
+    # gets no inferred pre-filter that would split every text twice.
+    split_docs = docs.where(F.col(text_col).isNotNull()).select(
+        *others, text_lines(F.col(text_col)).alias("_pieces"))
     extra = [F.size("_pieces").cast("bigint").alias(lines_out)] if lines_out else []
     exploded = split_docs.select(*others, *extra,
-                                 F.posexplode("_pieces").alias("_i", "line"))
+                                 F.posexplode_outer("_pieces").alias("_i", "line"))
     return exploded.select(*others, *([lines_out] if lines_out else []),
                            (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
