@@ -2,12 +2,14 @@
 
 from linecraft.functions.parse import (first_digit_run, integer_value, is_blank,
                                        record_fields, trim_padding)
-from linecraft.functions.postings import format_postings, postings_from_ranked, ranked_posting
+from linecraft.functions.postings import (format_postings, postings_from_ranked,
+                                          postings_from_sorted, ranked_posting)
 from linecraft.functions.text import (base_name, cr_pieces, is_hidden_name, row_text,
                                       text_lines, words)
 
 __all__ = [
     "base_name", "cr_pieces", "first_digit_run", "format_postings", "integer_value",
-    "is_blank", "is_hidden_name", "postings_from_ranked", "ranked_posting", "record_fields",
+    "is_blank", "is_hidden_name", "postings_from_ranked", "postings_from_sorted",
+    "ranked_posting", "record_fields",
     "row_text", "text_lines", "trim_padding", "words",
 ]

@@ -1,0 +1 @@
+"""The queries: each is a function (spark, tables folder) -> DataFrame."""
