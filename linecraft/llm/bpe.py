@@ -31,9 +31,11 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 RUNS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 NO_PAIR = np.iinfo(np.int64).max
-# Distinct runs that a Python worker remembers, and characters encoded at once.
-MAX_REMEMBERED = 500_000
-SLICE_CHARS = 4_000_000
+# Distinct runs that a Python worker remembers, characters encoded at once, and
+# rows taken from a batch at once.
+MAX_REMEMBERED = 250_000
+SLICE_CHARS = 1_000_000
+SLICE_ROWS = 500
 
 
 def byte_symbols() -> dict[str, int]:
@@ -245,9 +247,12 @@ def encode(text: Column, path: str) -> Column:
     """The token ids of a text column, as array<int>; null and empty texts have none."""
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        ids, counts = byte_pairs(path).encode(texts.to_pylist())
+        parts = [byte_pairs(path).encode(texts.slice(i, SLICE_ROWS).to_pylist())
+                 for i in range(0, max(1, len(texts)), SLICE_ROWS)]
+        counts = np.concatenate([c for _, c in parts])
         offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids))
+        return pa.ListArray.from_arrays(pa.array(offsets),
+                                        pa.array(np.concatenate([i for i, _ in parts])))
 
     return ids_of(text)
 
@@ -256,9 +261,13 @@ def decode(ids: Column, path: str) -> Column:
     """The text of a column of token ids; null and empty arrays give an empty text."""
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
-        counts = np.array([0 if n is None else n for n in rows.value_lengths().to_pylist()],
-                          np.int64)
-        return pa.array(byte_pairs(path).decode(rows.flatten().to_numpy(), counts), pa.string())
+        found = []
+        for i in range(0, len(rows), SLICE_ROWS):
+            part = rows.slice(i, SLICE_ROWS)
+            counts = part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            found.append(pa.array(byte_pairs(path).decode(part.flatten().to_numpy(), counts),
+                                  pa.string()))
+        return pa.concat_arrays(found) if found else pa.array([], pa.string())
 
     return text_of(ids)
 

@@ -30,7 +30,7 @@ EPOCHS = 60
 # A word needs this many occurrences in the training texts to be a unit.
 MIN_COUNT, MAX_UNITS = 30, 20_000
 THRESHOLD = 0.7
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 400_000
 REPEAT, UNKNOWN, EDGE = "<repeat>", "<unknown>", "<edge>"
 RUN = re.compile(r"(.)\1+", re.DOTALL)
 

@@ -28,7 +28,7 @@ WORDS = re.compile(WORD)
 CHUNK_CHARS, OVERLAP_CHARS = 32_768, 256
 TOKEN_LIMIT = 2048
 # Distinct words whose counts a Python worker remembers.
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 400_000
 
 
 class TokenCounter:

@@ -38,7 +38,7 @@ TOP_WORDS = 3
 NOTHING = -3.0
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 MARKS = re.compile(r"[\W_]+")
-MAX_REMEMBERED = 600_000
+MAX_REMEMBERED = 400_000
 
 
 def words_of(text: str | None) -> list[str]:
