@@ -28,7 +28,7 @@ from linecraft.llm.common import (hash_words, rank_id, read_documents, stored, t
                                   whole_row)
 from linecraft.llm.components import connected_components
 
-PARTS, SPARE = 3, 1
+PARTS, SPARE = 2, 1
 # Sizes in a band differ by at most the similarity to the power of -BAND_WIDTH.
 BAND_WIDTH = 2
 BLOCK = 256
@@ -87,7 +87,7 @@ class Signatures:
             for number, high in bands(size, self.percent):
                 most = 2 * high * (100 - self.percent) // (100 + self.percent)
                 bad = most // (SPARE + 1)
-                sure = 1 + bad // 8
+                sure = 1 + bad // 16
                 if most or number:
                     plans.append((number, bad + sure, sure))
             self.plans[size] = plans
@@ -210,7 +210,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = docs.select(rank_id(F.col("doc_id"), F.col("text")).alias("rank"), "text")
     described = stored(texts.mapInArrow(
         _describe(words, percent), NODE_FIELDS + ", signatures array<long>"), "shingle-signatures")
-    held = described.select("node", F.explode("signatures").alias("signature"))
+    # One shuffle of the signatures serves both the grouping and the join.
+    held = described.select("node", F.explode("signatures").alias("signature")).repartition(
+        "signature")
     several = held.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("z"))
     several = several.filter("a < z").select("signature", "a")
     cells = connected_components(held.join(several, "signature").select("a", F.col("node").alias("b")))
