@@ -30,7 +30,7 @@ from linecraft.llm.common import fold, hash_words, rank_id, read_documents, stor
 
 DEPTH = 7
 # Trees, words whose contexts form a tree, and words whose counts every task knows.
-TREES, CONTEXT_WORDS, KNOWN_WORDS = 6, 20_000, 200_000
+TREES, CONTEXT_WORDS, KNOWN_WORDS = 6, 6_000, 100_000
 HELD_OUT_FOLD, FOLDS = 2, 7
 END = b"\0"
 MAX_REMEMBERED = 400_000
@@ -302,12 +302,12 @@ def fit_trees(counts: DataFrame, size: int) -> list[ContextTree]:
         share = F.col("shares")[tree]
         rows = counts.filter(share > 0).orderBy(share.desc(), "word").limit(CONTEXT_WORDS)
         trees.append(Contexts([bytes(w) for w in rows.select("word").toPandas()["word"]]))
-    found = (counts.select("word", "shares")
-             .mapInArrow(_followers(trees), "tree int, follower long, n long")
-             .groupBy("tree", "follower").agg(F.sum("n").alias("n")).toPandas())
+    found = stored(counts.select("word", "shares")
+                   .mapInArrow(_followers(trees), "tree int, follower long, n long")
+                   .groupBy("tree", "follower").agg(F.sum("n").alias("n")), "followers")
     fitted = []
     for tree, contexts in enumerate(trees):
-        rows = found[found["tree"] == tree]
+        rows = found.filter(F.col("tree") == tree).select("follower", "n").toPandas()
         key = rows["follower"].to_numpy(np.int64)
         fitted.append(ContextTree(contexts, key // 256, key % 256, rows["n"].to_numpy(float)))
     return fitted

@@ -21,14 +21,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linecraft.llm.common import (hash_words, rank_id, read_documents, stored, text_bytes,
                                   whole_row)
 from linecraft.llm.components import connected_components
 
-PARTS, SPARE = 2, 1
+PARTS, SPARE = 3, 1
 # Sizes in a band differ by at most the similarity to the power of -BAND_WIDTH.
 BAND_WIDTH = 2
 BLOCK = 256
@@ -126,25 +126,39 @@ class Signatures:
         return found[kept], counts
 
 
-def _describe(words: int, percent: int):
-    """Per document its number of shingles, a hash of its set, and its signatures."""
+def _hashed_sets(batches: Iterator[pa.RecordBatch], words: int):
+    """Slices of the batches' documents: ranks, shingle sets, and a hash of each set."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 1000):
+            part = batch.slice(start, 1000)
+            ranks = part.column(0).to_numpy()
+            sets = [shingles(t, words) for t in part.column(1).to_pylist()]
+            nodes = np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
+            # An empty set is a node of its own, since it is linked with nothing.
+            full = np.array([len(s) > 0 for s in sets])
+            nodes = np.where(full, nodes, _mix(ranks.astype(np.uint64) * MIX_A))
+            yield ranks, sets, nodes.view(np.int64)
+
+
+def _describe(words: int):
+    """Per document its number of shingles and a hash of its set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ranks, sets, nodes in _hashed_sets(batches, words):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ranks), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)],
+                names=["rank", "n_shingles", "node"])
+    return run
+
+
+def _sign(words: int, percent: int):
+    """One row for each signature of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                ranks = part.column(0).to_numpy()
-                sets = [shingles(t, words) for t in part.column(1).to_pylist()]
-                # An empty set is a node of its own, since it is linked with nothing.
-                nodes = np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
-                sizes = np.array([len(s) for s in sets], np.int64)
-                nodes = np.where(sizes > 0, nodes, _mix(ranks.astype(np.uint64) * MIX_A))
-                found, counts = signatures.of(sets)
-                offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranks), pa.array(sizes), pa.array(nodes.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.view(np.int64)))],
-                    names=["rank", "n_shingles", "node", "signatures"])
+        for _, sets, nodes in _hashed_sets(batches, words):
+            found, counts = signatures.of(sets)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(nodes, counts)), pa.array(found.view(np.int64))],
+                names=["node", "signature"])
     return run
 
 
@@ -208,14 +222,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     are linked with nothing. Rows that share a doc_id and a text are alike.
     """
     texts = docs.select(rank_id(F.col("doc_id"), F.col("text")).alias("rank"), "text")
-    described = stored(texts.mapInArrow(
-        _describe(words, percent), NODE_FIELDS + ", signatures array<long>"), "shingle-signatures")
-    # One shuffle of the signatures serves both the grouping and the join.
-    held = described.select("node", F.explode("signatures").alias("signature")).repartition(
-        "signature")
-    several = held.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("z"))
-    several = several.filter("a < z").select("signature", "a")
-    cells = connected_components(held.join(several, "signature").select("a", F.col("node").alias("b")))
+    described = stored(texts.mapInArrow(_describe(words), NODE_FIELDS), "shingle-sets")
+    # The signatures are the bulk of the data: they are made from the texts
+    # again rather than stored, and shuffled once.
+    signed = texts.mapInArrow(_sign(words, percent), "node long, signature long")
+    first = F.min("node").over(Window.partitionBy("signature"))
+    cells = connected_components(signed.select(F.col("node").alias("b"), first.alias("a")))
     cells = stored(cells.withColumnRenamed("component", "cell"), "cells")
 
     classes = described.groupBy("node").agg(F.min("rank").alias("rank"))
@@ -233,7 +245,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     smallest = classes.join(linked, "node").groupBy("component").agg(F.min("rank").alias("first"))
     named = stored(linked.join(smallest, "component").select("node", "first"), "components")
-    return (described.drop("signatures").join(classes.withColumnRenamed("rank", "own"), "node")
+    return (described.join(classes.withColumnRenamed("rank", "own"), "node")
             .join(named, "node", "left")
             .select("rank", "n_shingles", F.coalesce("first", "own").alias("component")))
 
