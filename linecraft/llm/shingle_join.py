@@ -31,7 +31,7 @@ from linecraft.llm.components import connected_components
 PARTS, SPARE = 3, 1
 # Sizes in a band differ by at most the similarity to the power of -BAND_WIDTH.
 BAND_WIDTH = 2
-BLOCK = 256
+BLOCK = 1024
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 NODE_FIELDS = "rank long, n_shingles long, node long"
 FIRST_NULL_RANK = 1 << 62
@@ -162,6 +162,14 @@ def _sign(words: int, percent: int):
     return run
 
 
+def _held_by(code: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """A number for each shingle that tells which sets hold it."""
+    marks = _mix((owner + 1).astype(np.uint64) * MIX_A)
+    low, high = (np.bincount(code, half) for half in (
+        marks & np.uint64(0xFFFFFFFF), marks >> np.uint64(32)))
+    return _mix(low.astype(np.uint64) * MIX_A + high.astype(np.uint64))
+
+
 def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect, within one block, all sets that similar sets connect."""
     sizes = np.array([len(s) for s in sets])
@@ -169,15 +177,21 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
     _, code, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = times[code] > 1
     owner, code = owner[shared], (np.cumsum(times > 1) - 1)[code[shared]]
+    # Shingles that the same sets hold, as those of a common passage, count at once.
+    alike = np.unique(_held_by(code, owner), return_inverse=True, return_counts=True)[1:]
+    lead = np.zeros(len(alike[1]), np.int64)
+    lead[alike[0]] = np.arange(len(alike[0]))
+    chosen = lead[alike[0][code]] == code
+    owner, code, weight = owner[chosen], alike[0][code[chosen]], alike[1].astype(np.float32)
     common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(code, kind="stable")
     owner, code = owner[order], code[order]
-    step = 4096
-    for low in range(0, int(code[-1]) + 1 if len(code) else 0, step):
+    step = 2048
+    for low in range(0, len(weight), step):
         a, b = np.searchsorted(code, [low, low + step])
-        held = np.zeros((len(sets), step), np.float32)
+        held = np.zeros((len(sets), min(step, len(weight) - low)), np.float32)
         held[owner[a:b], code[a:b] - low] = 1
-        common += held @ held.T
+        common += (held * weight[low:low + step]) @ held.T
     alike = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
     links, left = [], np.ones(len(sets), bool)
     while left.any():
