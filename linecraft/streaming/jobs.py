@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from linecraft.functions.parse import is_blank, record_fields
 from linecraft.operators.aggregate import tokenize
 from linecraft.session import fresh_folder, table_path
-from linecraft.sources.tables import LINE_TABLE_OF_SET, load
-from linecraft.streaming.line_stream import read_line_rows, stream_lines
+from linecraft.sources.tables import LINE_TABLE_OF_SET
+from linecraft.streaming.line_stream import read_catalog_rows, read_line_rows, stream_lines
 
 
 def _start(writer, checkpoint: str, path: str | None = None,
@@ -57,7 +57,8 @@ def _lines(spark: SparkSession, tables_dir: str, input_set: str, source: str | N
            max_files_per_trigger: int | None) -> DataFrame:
     source = source or table_path(tables_dir, LINE_TABLE_OF_SET[input_set])
     rows = read_line_rows(spark, source, max_files_per_trigger)
-    return stream_lines(rows, load(spark, tables_dir, "text_files"), input_set)
+    return stream_lines(rows, read_catalog_rows(spark, table_path(tables_dir, "text_files")),
+                        input_set)
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -71,11 +72,12 @@ def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def _word_count_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
     words = tokenize(_lines(spark, tables_dir, "corpus", source, max_files_per_trigger))
-    running = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     counts_table = f"{state_dir}/counts"
-    writer = (running.writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: _write_batch(df, counts_table, batch_id)))
-    return writer, None
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.groupBy("word").agg(F.count(F.lit(1)).alias("n")), counts_table, batch_id)
+
+    return words.writeStream.outputMode("append").foreachBatch(write), None
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -83,10 +85,8 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, state_dir: str |
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word counts over corpus lines as they arrive: ``word, n``.
 
-    The counts live in the stream's checkpointed state (one entry per
-    distinct word); each micro-batch writes the new totals of the words it
-    changed to ``<state>/counts``. The current table is the latest total of
-    every word.
+    Each micro-batch writes the counts of its own words to
+    ``<state>/counts``; the current table is their sum over all batches.
     """
     state_dir = state_dir or fresh_folder(spark, "streaming-word-count")
     _run(*_with_checkpoint(_word_count_writer(spark, tables_dir, state_dir, source,
@@ -95,10 +95,9 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, state_dir: str |
 
 
 def latest_word_counts(spark: SparkSession, counts_table: str) -> DataFrame:
-    """Latest total per word from the per-batch updates of a running count."""
-    updates = _read_batches(spark, counts_table, "word string, n bigint")
-    return updates.groupBy("word").agg(
-        F.max_by("n", "batch_id").cast("bigint").alias("n"))
+    """Sum of the per-batch word counts: ``word, n``."""
+    per_batch = _read_batches(spark, counts_table, "word string, n bigint")
+    return per_batch.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def _dedup_lines_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):

@@ -17,11 +17,12 @@ for a file's smallest delivered offset.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.text import cr_pieces, row_text
-from linecraft.operators.joins import broadcast_if_small
 from linecraft.sources.catalog import visible_versions
 from linecraft.sources.tables import LINE_TABLE_SCHEMA
 
@@ -32,11 +33,10 @@ def _stream_path(spark: SparkSession, source: str) -> str:
     A folder (or glob) is used as it is; a single Parquet file becomes a
     glob matching just that file, since the source lists folders.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(path) and fs.getFileStatus(path).isFile():
-        return f"{path.getParent().toString()}/{{{path.getName()}}}"
+    folder, _, name = source.rstrip("/").rpartition("/")
+    files = spark.read.format("binaryFile").load(source).select("path").limit(2).collect()
+    if len(files) == 1 and unquote(files[0]["path"]).endswith(f"/{name}"):
+        return f"{folder}/{{{name}}}"
     return source
 
 
@@ -49,14 +49,22 @@ def read_line_rows(spark: SparkSession, source: str,
     return reader.parquet(_stream_path(spark, source))
 
 
+def read_catalog_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming DataFrame of the file catalog's Parquet files at ``source``."""
+    schema = spark.read.parquet(source).schema
+    return spark.readStream.schema(schema).parquet(_stream_path(spark, source))
+
+
 def stream_lines(rows: DataFrame, catalog: DataFrame, input_set: str) -> DataFrame:
     """Lines of the catalogued, visible versions: ``file_id, byte_offset, line``.
 
-    ``rows`` is a streaming line table, ``catalog`` the static file catalog.
+    ``rows`` is a streaming line table and ``catalog`` the streaming file
+    catalog. Files may be catalogued before or after their lines land: a line
+    waits in the join's state until its catalog row arrives.
     Several lines come out of a row holding inner CRs; all of them keep the
     row's ``file_id`` and ``byte_offset``.
     """
-    versions = broadcast_if_small(visible_versions(catalog, [input_set]).select("file_id"))
+    versions = visible_versions(catalog, [input_set]).select("file_id")
     delivered = rows.join(versions, "file_id").dropDuplicates(["file_id", "byte_offset"])
     first_row = F.col("byte_offset") == F.lit(0)
     return delivered.select(

@@ -151,3 +151,34 @@ def test_started_stream_reaches_the_same_counts(spark, data_dir, tmp_path):
         query.stop()
     assert_same(jobs.latest_word_counts(spark, state + "/counts"), tables_dir,
                 jobs_sql.STREAMING_WORD_COUNT_SQL)
+
+
+def test_stream_follows_a_growing_catalog(spark, tmp_path):
+    """Files catalogued after the start, before or after their lines, count once."""
+    state, landing = str(tmp_path / "state"), tmp_path / "landing"
+    catalog = tmp_path / "text_files.parquet"
+    os.makedirs(landing)
+    os.makedirs(catalog)
+
+    def add(folder, name, rows):
+        pq.write_table(pa.Table.from_pylist(rows), str(folder / f"{name}.parquet"))
+
+    def catalogued(file_id):
+        now = datetime.datetime(2014, 1, file_id)
+        return {"file_id": file_id, "input_set": "corpus", "path": f"/in/{file_id}.txt",
+                "file_name": f"{file_id}.txt", "line_sep": "LF", "modified_at": now,
+                "arrived_at": now, "deleted": False}
+
+    def counts():
+        found = jobs.streaming_word_count(spark, str(tmp_path), state_dir=state,
+                                          source=str(landing)).collect()
+        return {r["word"]: r["n"] for r in found}
+
+    add(catalog, "a", [catalogued(1)])
+    add(landing, "a", [{"file_id": 1, "byte_offset": 0, "line": "x y"},
+                       {"file_id": 2, "byte_offset": 0, "line": "x early"}])
+    assert counts() == {"x": 1, "y": 1}
+    add(catalog, "b", [catalogued(2), catalogued(3)])
+    add(landing, "b", [{"file_id": 3, "byte_offset": 0, "line": "x late"}])
+    assert counts() == {"x": 3, "y": 1, "early": 1, "late": 1}
+    assert counts() == {"x": 3, "y": 1, "early": 1, "late": 1}
