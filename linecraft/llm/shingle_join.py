@@ -5,8 +5,9 @@ which a similarity bounds the number of differing shingles, k. The domain of
 shingles is cut into groups of PARTS partitions, so many that some group holds
 at most SPARE differences, and one signature is made for each choice of PARTS
 minus SPARE partitions of each group. Two sufficiently similar sets therefore
-share a signature. Signatures of partitions without a shingle say nothing; a
-set emits them only if it has so many that its partner might share no other.
+share a signature. Partitions without a shingle say little, so they give no
+signature. Only a set with so many of them that a partner might share nothing
+else emits signatures of several empty partitions together.
 
 Documents that share signatures, directly or through others, form a cell. In
 each cell the sets are compared exactly, in blocks of bounded size, so that
@@ -17,7 +18,7 @@ one throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -87,17 +88,17 @@ class Signatures:
             for number, high in bands(size, self.percent):
                 most = 2 * high * (100 - self.percent) // (100 + self.percent)
                 bad = most // (SPARE + 1)
-                sure = 1 + bad // 16
+                sure = 1 if bad < 3 else 2 + bad // 8
                 if most or number:
                     plans.append((number, bad + sure, sure))
             self.plans[size] = plans
         return self.plans[size]
 
     def of(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The signatures of all sets in a row, and how many each set has."""
+        """The index of a set, and a signature of it, for all signatures of all sets."""
         plans = [(i, len(s), *p) for i, s in enumerate(sets) if len(s) for p in self.plan(len(s))]
         if not plans:
-            return np.zeros(0, np.uint64), np.zeros(len(sets), np.int64)
+            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         which, sizes, numbers, groups, sure = np.array(plans, np.int64).T
         values = np.concatenate([sets[i] for i in which])
         ends = np.cumsum(groups) * PARTS
@@ -121,9 +122,20 @@ class Signatures:
             blank.append(empty[:, chosen].all(axis=1))
         found, blank = np.stack(found, 1), np.stack(blank, 1)
         blank_groups = np.bincount(owner, blank.any(axis=1), len(plans))
-        kept = ~blank | (blank_groups >= sure)[owner, None]
-        counts = np.bincount(which[owner], kept.sum(axis=1), len(sets)).astype(np.int64)
-        return found[kept], counts
+        owners, signatures = [], []
+        # At least ``sure`` groups are alike. If all of them are alike by empty
+        # partitions, both sets have one of these combinations in common.
+        for plan in np.flatnonzero(blank_groups >= sure).tolist():
+            start = ends[plan] // PARTS - groups[plan]
+            own = slice(start, start + groups[plan])
+            codes = [f[b] for f, b in zip(found[own], blank[own]) if b.any()]
+            for chosen in combinations(codes, int(sure[plan])):
+                for several in product(*chosen):
+                    owners.append(which[plan])
+                    signatures.append(np.array(several, np.uint64).sum(dtype=np.uint64))
+        return (np.append(np.repeat(which[owner], (~blank).sum(axis=1)),
+                          np.array(owners, np.int64)),
+                np.append(found[~blank], np.array(signatures, np.uint64)))
 
 
 def _hashed_sets(batches: Iterator[pa.RecordBatch], words: int):
@@ -155,9 +167,9 @@ def _sign(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signatures = Signatures(percent)
         for _, sets, nodes in _hashed_sets(batches, words):
-            found, counts = signatures.of(sets)
+            owner, found = signatures.of(sets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(nodes, counts)), pa.array(found.view(np.int64))],
+                [pa.array(nodes[owner]), pa.array(found.view(np.int64))],
                 names=["node", "signature"])
     return run
 
@@ -209,7 +221,7 @@ def block_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
 def _compare(words: int, percent: int):
     """Links of blocks whose rows (block key, node, text) arrive together."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, nodes, sets = None, [], []
+        key, nodes, sets, seen = None, [], [], set()
 
         def links():
             found = block_links(np.array(nodes), sets, percent) if len(nodes) > 1 else []
@@ -221,9 +233,11 @@ def _compare(words: int, percent: int):
             for at, node, text in zip(*[batch.column(i).to_pylist() for i in range(3)]):
                 if at != key:
                     yield links()
-                    key, nodes, sets = at, [], []
-                nodes.append(node)
-                sets.append(shingles(text, words))
+                    key, nodes, sets, seen = at, [], [], set()
+                if node not in seen:  # repeated rows of one document
+                    seen.add(node)
+                    nodes.append(node)
+                    sets.append(shingles(text, words))
         yield links()
     return run
 
@@ -252,7 +266,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = stored(members.select("rank", "node", F.xxhash64(
         "cell", F.least("own", "other"), F.greatest("own", "other")).alias("block")), "cell-members")
-    links = (texts.join(members, "rank").dropDuplicates(["block", "node"])
+    links = (texts.join(members, "rank")
              .select("block", "node", "text").repartition("block").sortWithinPartitions("block")
              .mapInArrow(_compare(words, percent), "a long, b long"))
     linked = connected_components(links)
