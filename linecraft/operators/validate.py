@@ -33,8 +33,14 @@ def bad_line_rows(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def late_versions(catalog: DataFrame, hours: float = 24.0) -> DataFrame:
     """Non-removal versions with ``arrived_at`` more than ``hours`` after
     ``modified_at``: ``file_id, path, input_set, delay_hours``."""
-    delay = (F.unix_micros(F.col("arrived_at").cast("timestamp"))
-             - F.unix_micros(F.col("modified_at").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # The stored times are subtracted as they are: a conversion through the
+    # session's time zone would shift delays across clock changes.
+    gap = F.col("arrived_at") - F.col("modified_at")
+    minutes = (F.extract(F.lit("DAY"), gap) * 24 + F.extract(F.lit("HOUR"), gap)) * 60
+    minutes = minutes + F.extract(F.lit("MINUTE"), gap)
+    micros = minutes * F.lit(60_000_000).cast("bigint") + (
+        F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("bigint")
+    delay = micros / F.lit(3_600_000_000.0)
     rows = catalog.where(~F.col("deleted") & F.col("modified_at").isNotNull())
     return (rows.select("file_id", "path", "input_set", delay.alias("delay_hours"))
             .where(F.col("delay_hours") > F.lit(float(hours))))

@@ -173,11 +173,13 @@ def _closed_day_counts_writer(spark, tables_dir, state_dir, source, max_files_pe
     parsed = _parsed_records(_lines(spark, tables_dir, "records", source,
                                     max_files_per_trigger))
     events = parsed.where(F.col("_rec").isNotNull()).select(
-        F.col("_rec.day").cast("timestamp").alias("event_time"))
+        F.timestamp_seconds(F.unix_date("_rec.day") * F.lit(86_400).cast("bigint"))
+        .alias("event_time"))
     closed = (events.withWatermark("event_time", allowed_lateness)
               .groupBy(F.window("event_time", "1 day"))
               .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.to_date(F.col("window.start")).alias("day"),
+              .select(F.date_from_unix_date(F.floor(
+                  F.unix_seconds("window.start") / 86_400).cast("int")).alias("day"),
                       F.col("n").cast("bigint").alias("n")))
     return (closed.writeStream.outputMode("append").format("parquet"),
             f"{state_dir}/closed_days")

@@ -8,8 +8,6 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
-from py4j.protocol import Py4JJavaError
 
 from linecraft.plans import corpus, corpus_sql, numbers, numbers_sql
 from tests.compare import assert_same, duckdb_rows
@@ -79,15 +77,14 @@ def test_parse_integers_strict_reads_clean_input(spark, tmp_path):
 @pytest.mark.parametrize("bad", ["1.5", "9223372036854775808", "12a", "1e3", "0x10"])
 def test_parse_integers_strict_fails_on_malformed_line(spark, tmp_path, bad):
     tables = _numbers_tables(tmp_path / "t", ["1", bad, "2"])
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        numbers.parse_integers_strict(spark, tables).collect()
+    with pytest.raises(ValueError, match="malformed integer line"):
+        numbers.parse_integers_strict(spark, tables)
 
 
 def test_parse_integers_strict_matches_drop_when_clean(spark, tables_dir):
     rejects = duckdb_rows(tables_dir, numbers_sql.NUMBER_REJECTS_SQL)
-    result = numbers.parse_integers_strict(spark, tables_dir)
     if rejects:
-        with pytest.raises((PySparkException, Py4JJavaError)):
-            result.collect()
+        with pytest.raises(ValueError, match="malformed integer line"):
+            numbers.parse_integers_strict(spark, tables_dir)
     else:
-        assert_same(result, tables_dir, _VALUES_SQL)
+        assert_same(numbers.parse_integers_strict(spark, tables_dir), tables_dir, _VALUES_SQL)

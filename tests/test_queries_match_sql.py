@@ -76,3 +76,14 @@ CASES = [
 def test_query_matches_sql(spark, data_dir, folder, query, sql):
     tables_dir = os.path.join(data_dir, folder)
     assert_same(query(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("zone", ["Europe/Berlin", "America/New_York"])
+def test_late_files_do_not_depend_on_the_time_zone(spark, data_dir, zone):
+    tables_dir = os.path.join(data_dir, "odd")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same(files.late_files(spark, tables_dir), tables_dir, files_sql.LATE_FILES_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
