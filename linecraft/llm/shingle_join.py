@@ -7,7 +7,7 @@ at most SPARE differences, and one signature is made for each choice of PARTS
 minus SPARE partitions of each group. Two sufficiently similar sets therefore
 share a signature. Partitions without a shingle say little, so they give no
 signature. Only a set with so many of them that a partner might share nothing
-else emits signatures of several empty partitions together.
+else emits signatures of pairs of them.
 
 Documents that share signatures, directly or through others, form a cell. In
 each cell the sets are compared exactly, in blocks of bounded size, so that
@@ -124,12 +124,12 @@ class Signatures:
         blank_groups = np.bincount(owner, blank.any(axis=1), len(plans))
         owners, signatures = [], []
         # At least ``sure`` groups are alike. If all of them are alike by empty
-        # partitions, both sets have one of these combinations in common.
+        # partitions, both sets have one of these, or a pair of them, in common.
         for plan in np.flatnonzero(blank_groups >= sure).tolist():
             start = ends[plan] // PARTS - groups[plan]
             own = slice(start, start + groups[plan])
             codes = [f[b] for f, b in zip(found[own], blank[own]) if b.any()]
-            for chosen in combinations(codes, int(sure[plan])):
+            for chosen in combinations(codes, min(2, int(sure[plan]))):
                 for several in product(*chosen):
                     owners.append(which[plan])
                     signatures.append(np.array(several, np.uint64).sum(dtype=np.uint64))
