@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linecraft.functions.postings import format_postings
+from linecraft.functions.text import words
 from linecraft.operators.aggregate import (collect_postings, count_by, filter_min_count,
                                            term_frequency, tokenize)
 from linecraft.operators.index import inverted_index as index_running
@@ -242,6 +243,36 @@ def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by(term_frequency_by_path(spark, tables_dir), ["word"], n="n_docs")
 
 
+def word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each word tells a live corpus file from the others:
+    ``word, doc, n, df, weight``.
+
+    ``weight`` is n * ln(N / df): ``df`` files hold the word, out of N files
+    that hold any word. A word of every file weighs nothing.
+    """
+    tf = term_frequency_by_path(spark, tables_dir)
+    n_files = tf.agg(F.count_distinct("doc")).scalar()
+    return (tf.join(count_by(tf, ["word"], n="df"), "word")
+            .select("word", "doc", "n", "df",
+                    (F.col("n") * F.log(n_files / F.col("df"))).alias("weight")))
+
+
+def next_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word follows another in a line: ``word, next_word, n, share``.
+
+    ``share`` is the part of the word's followers that ``next_word`` makes up.
+    """
+    lines = corpus_bag(spark, tables_dir).select(words(F.col("line")).alias("words"))
+    lines = lines.where(F.size("words") > 1)
+    followers = F.slice("words", F.lit(2), F.size("words") - 1)
+    pairs = lines.select(F.posexplode(followers).alias("i", "next_word"), "words").select(
+        F.get("words", F.col("i")).alias("word"), "next_word")
+    counts = count_by(pairs, ["word", "next_word"])
+    totals = counts.groupBy("word").agg(F.sum("n").alias("total"))
+    return counts.join(totals, "word").select(
+        "word", "next_word", "n", (F.col("n") / F.col("total")).alias("share"))
+
+
 def file_token_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per live corpus file: ``doc, lines, tokens, distinct_words`` (zeros for
     files without rows)."""

@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the corpus queries return (see ``corpus``)."""
 
 from linecraft.plans.line_reading_sql import CORPUS_LINES_SQL as _W
+from linecraft.plans.line_reading_sql import WORD_PATTERN_SQL
 
 _TF = ", tf AS (SELECT word, path AS doc, count(*) AS n FROM toks GROUP BY word, path)\n"
 _RUN = (", line_tf AS (SELECT word, path AS doc, line_no, count(*) AS c FROM toks "
@@ -67,3 +68,13 @@ INDEX_LOOKUP_SQL = _W + _TF + (
     "WHERE word IN ('zygrilio', 'treskaiza', 'dychaisy', 'Zygrilio', '2012-1-15', "
     "'no-such-word') GROUP BY word")
 WRITE_KV_SQL = _W + "SELECT word || chr(9) || count(*) AS line FROM toks GROUP BY word"
+WORD_WEIGHTS_SQL = _W + _TF + (
+    ", dfs AS (SELECT word, count(*) AS df FROM tf GROUP BY word) "
+    "SELECT word, doc, n, df, n * ln((SELECT count(DISTINCT doc) FROM tf) / df) AS weight "
+    "FROM tf JOIN dfs USING (word)")
+NEXT_WORD_COUNTS_SQL = _W + (
+    ", split AS (SELECT regexp_extract_all(line, " + WORD_PATTERN_SQL + ") AS w FROM lines)"
+    ", pairs AS (SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM split "
+    "WHERE len(w) > 1) "
+    "SELECT word, next_word, count(*) AS n, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY word) AS share FROM pairs GROUP BY word, next_word")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linecraft.functions.text import is_hidden_name
 from linecraft.operators.validate import bad_line_rows, late_versions, repeated_rows
+from linecraft.session import fresh_folder
 from linecraft.sources.catalog import current_files as resolve_current
 from linecraft.sources.catalog import live_files
 from linecraft.sources.line_tables import line_counts, read_line_bag
@@ -72,7 +74,45 @@ def repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_rows(_all_line_rows(spark, tables_dir))
 
 
-def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Line rows that cannot be used: ``source, file_id, byte_offset, reason``
-    ('unknown_file' or 'null_line')."""
-    return bad_line_rows(_all_line_rows(spark, tables_dir), load(spark, tables_dir, "text_files"))
+def quarantine_lines(spark: SparkSession, tables_dir: str,
+                     output: str | None = None) -> DataFrame:
+    """Set aside line rows that cannot be used: ``source, file_id, byte_offset,
+    reason`` ('unknown_file' or 'null_line').
+
+    They are written to the folder ``output``, by default a new one under the
+    shared storage root, and read back. An existing folder is refused.
+    """
+    bad = bad_line_rows(_all_line_rows(spark, tables_dir), load(spark, tables_dir, "text_files"))
+    output = output or fresh_folder(spark, "quarantined-lines")
+    bad.write.parquet(output)
+    return spark.read.schema(bad.schema).parquet(output)
+
+
+def line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that a replaced or removed file gained or lost against the version
+    before: ``file_id, path, line, n_before, n_after``.
+
+    Versions are compared as bags of lines. Each version's lines are read and
+    counted once; they count as "after" for the version itself and as "before"
+    for the one that follows it.
+    """
+    catalog = load(spark, tables_dir, "text_files").where(~is_hidden_name(F.col("file_name")))
+    history = Window.partitionBy("input_set", "path").orderBy("arrived_at", "file_id")
+    versions = catalog.select(
+        "file_id", "input_set", "path", "file_name", "deleted",
+        F.when(F.lag("file_id").over(history).isNotNull(), F.col("file_id")).alias("after_in"),
+        F.lead("file_id").over(history).alias("before_in"))
+    compared = versions.where(
+        ~F.col("deleted") & F.coalesce("after_in", "before_in").isNotNull()).drop("deleted")
+    parts = [read_line_bag(load_lines(spark, tables_dir, s),
+                           compared.where(F.col("input_set") == F.lit(s))) for s in INPUT_SETS]
+    lines = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    counts = lines.groupBy("after_in", "before_in", "path", "line").agg(F.count("*").alias("n"))
+    none = F.lit(0).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("before_in").alias("file_id"), F.col("n").alias("before"), none.alias("after")),
+        F.struct(F.col("after_in").alias("file_id"), none.alias("before"), F.col("n").alias("after")))
+    return (counts.select("path", "line", F.inline(sides)).where(F.col("file_id").isNotNull())
+            .groupBy("file_id", "path", "line")
+            .agg(F.sum("before").alias("n_before"), F.sum("after").alias("n_after"))
+            .where(F.col("n_before") != F.col("n_after")))

@@ -1,6 +1,6 @@
 """DuckDB SQL stating what the catalog and cross-set queries return."""
 
-from linecraft.plans.line_reading_sql import live_lines_sql
+from linecraft.plans.line_reading_sql import live_lines_sql, version_lines_sql
 
 CURRENT_FILES_SQL = """
 SELECT path, file_id, input_set, file_name, arrived_at, versions FROM (
@@ -52,3 +52,21 @@ READ_LINES_SQL = " UNION ALL ".join(
 UNION_ALL_SQL = " UNION ALL ".join(
     _per_set(t, s, f"SELECT '{s}' AS input_set, line FROM lines")
     for t, s in (("record_lines", "records"), ("number_lines", "numbers")))
+
+# The bag of lines of every version against that of the version before it.
+_CHANGES_TEMPLATE = """, history AS (
+  SELECT file_id, path, lag(file_id) OVER (PARTITION BY path ORDER BY arrived_at, file_id) AS old_id
+  FROM text_files
+  WHERE input_set = '{input_set}'
+    AND NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))),
+sides AS (
+  SELECT h.file_id, h.path, l.line, 1 AS old, 0 AS new FROM history h JOIN lines l ON l.file_id = old_id
+  UNION ALL
+  SELECT h.file_id, h.path, l.line, 0, 1 FROM history h JOIN lines l ON l.file_id = h.file_id
+  WHERE old_id IS NOT NULL)
+SELECT file_id, path, line, sum(old) AS n_before, sum(new) AS n_after
+FROM sides GROUP BY ALL HAVING sum(old) <> sum(new)"""
+LINE_CHANGES_SQL = " UNION ALL ".join(
+    "(WITH " + version_lines_sql(t, s) + _CHANGES_TEMPLATE.format(input_set=s) + ")"
+    for t, s in (("text_lines", "corpus"), ("record_lines", "records"),
+                 ("number_lines", "numbers")))

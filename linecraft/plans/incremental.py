@@ -7,25 +7,28 @@ arrived by its end. Each job keeps its table under a state folder:
 * ``word_count_incremental`` and ``index_upsert`` write one complete
   snapshot per batch, ``<state>/batch=<day>``, made from the previous
   snapshot and the day's changes only (paths that got a new version or a
-  removal). Spark's ``_SUCCESS`` marker, written when the snapshot's job
-  commits, records the batch as processed.
+  removal).
 * ``dedup_append`` appends each day's new lines as the partition
   ``<state>/batch=<day>``; the store is the union of committed partitions.
 
-A run first works out the changes of all pending batches in one
-distributed pass over the line table (each day's change uses only catalog
-rows that arrived by the day's end), stores them under the state folder,
-and then merges and commits the batches one by one in day order. A restart
-reads the committed batches and resumes after the last one; a batch whose
-snapshot was written but not committed is written again from the same
-inputs, so reprocessing leaves the result unchanged. ``through`` stops
-after the batch of that day, as a daily scheduler would.
+A batch is committed by a small record, written after its data: how many
+catalog rows had arrived by the day's end. A run resumes at the first day
+whose record is missing or no longer agrees with the catalog. So it carries
+on after a stop, and it works again through the days from a late catalog row
+on, one that was added after its day had been committed. The changes of all
+these days come from one distributed pass over the line table; they are then
+merged and committed one by one in day order. Since a batch depends only on
+its predecessor's data and the catalog, reprocessing one leaves the result
+unchanged. ``through`` stops after the batch of that day, as a daily
+scheduler would.
 """
 
 from __future__ import annotations
 
 import datetime
+from itertools import accumulate, takewhile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,31 +42,25 @@ from linecraft.sources.line_tables import read_line_bag
 from linecraft.sources.tables import load, load_lines
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+# Folders beside the batches; readers of the state folder skip the underscore.
+RECORDS, PENDING = "_committed", "_pending"
 
 
-def committed_batches(spark: SparkSession, state_dir: str) -> list[str]:
-    """Days whose batch folder under ``state_dir`` holds a commit marker."""
-    root, fs = _hadoop_fs(spark, state_dir)
-    if not fs.exists(root):
-        return []
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            marker, _ = _hadoop_fs(spark, f"{state_dir}/{name}/_SUCCESS")
-            if fs.exists(marker):
-                done.append(name[len("batch="):])
-    return sorted(done)
+def committed_batches(spark: SparkSession, state_dir: str) -> dict[str, int]:
+    """Committed days, ascending, with the catalog rows that had arrived by their end."""
+    records = spark.read.schema("catalog_rows bigint, batch date")
+    try:
+        rows = records.parquet(f"{state_dir}/{RECORDS}").orderBy("batch").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {row["batch"].isoformat(): row["catalog_rows"] for row in rows}
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this module created earlier in the same run."""
-    hpath, fs = _hadoop_fs(spark, path)
-    fs.delete(hpath, True)
+def _commit(spark: SparkSession, state_dir: str, day: str, catalog_rows: int) -> None:
+    record = spark.range(0, 1, 1, 1).select(F.lit(catalog_rows).cast("bigint").alias("catalog_rows"))
+    record.write.mode("overwrite").parquet(f"{state_dir}/{RECORDS}/batch={day}")
 
 
 def _day(column: str = "arrived_at"):
@@ -80,11 +77,21 @@ def _pending(day_col, after: str | None, through: str | None):
     return cond
 
 
-def pending_days(catalog: DataFrame, after: str | None, through: str | None) -> list[str]:
-    """Arrival days still to process, ascending (one small row per day)."""
-    days = (catalog.select(_day().alias("day")).where(_pending(F.col("day"), after, through))
-            .distinct().orderBy("day"))
-    return [row["day"].isoformat() for row in days.collect()]
+def arrival_days(catalog: DataFrame) -> dict[str, int]:
+    """Arrival days, ascending, with the catalog rows that arrived by their end."""
+    days = catalog.groupBy(_day().alias("day")).count().orderBy("day").collect()
+    totals = accumulate(row["count"] for row in days)
+    return {row["day"].isoformat(): total for row, total in zip(days, totals)}
+
+
+def pending_batches(spark: SparkSession, catalog: DataFrame, state_dir: str,
+                    through: str | None) -> tuple[str | None, dict[str, int]]:
+    """The last day that is up to date, and the days to process after it."""
+    days, done = arrival_days(catalog), committed_batches(spark, state_dir)
+    current = list(takewhile(lambda day: done.get(day) == days[day], days))
+    return (current[-1] if current else None,
+            {day: rows for day, rows in list(days.items())[len(current):]
+             if through is None or day <= through})
 
 
 def daily_path_changes(catalog: DataFrame, input_set: str) -> DataFrame:
@@ -164,9 +171,7 @@ def word_count_incremental(spark: SparkSession, tables_dir: str, state_dir: str
     """
     state_dir = state_dir or fresh_folder(spark, "word-count-incremental")
     catalog = load(spark, tables_dir, "text_files")
-    done = committed_batches(spark, state_dir)
-    last = done[-1] if done else None
-    days = pending_days(catalog, last, through)
+    last, days = pending_batches(spark, catalog, state_dir, through)
     if days:
         changes = (daily_path_changes(catalog, "corpus")
                    .where(_pending(F.col("day"), last, through))
@@ -183,18 +188,17 @@ def word_count_incremental(spark: SparkSession, tables_dir: str, state_dir: str
         delta = (counts.join(broadcast_if_small(signed), "file_id")
                  .groupBy("day", "word").agg(F.sum(F.col("sign") * F.col("n")).alias("n"))
                  .where(F.col("n") != 0))
-        scratch = fresh_folder(spark, "word-count-deltas")
-        deltas = _materialize(delta, scratch)
+        deltas = _materialize(delta, f"{state_dir}/{PENDING}")
         delta_rows = _daily_sizes(deltas)
-        for day in days:
+        for day, catalog_rows in days.items():
             step = _only_day(deltas, day).select("word", "n")
             if last is not None:
                 step = _merge_counts(spark.read.parquet(_snapshot(state_dir, last)), step,
                                      delta_rows.get(day, 0))
             (step.where(F.col("n") != 0).select("word", F.col("n").cast("bigint").alias("n"))
              .write.mode("overwrite").parquet(_snapshot(state_dir, day)))
+            _commit(spark, state_dir, day, catalog_rows)
             last = day
-        _remove_own_folder(spark, scratch)
     if last is None:
         return spark.createDataFrame([], "word string, n bigint")
     return spark.read.parquet(_snapshot(state_dir, last))
@@ -223,9 +227,7 @@ def index_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     """
     state_dir = state_dir or fresh_folder(spark, "index-upsert")
     catalog = load(spark, tables_dir, "text_files")
-    done = committed_batches(spark, state_dir)
-    last = done[-1] if done else None
-    days = pending_days(catalog, last, through)
+    last, days = pending_batches(spark, catalog, state_dir, through)
     if days:
         changes = daily_path_changes(catalog, "corpus").where(
             _pending(F.col("day"), last, through))
@@ -238,14 +240,14 @@ def index_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = N
             _versions_of(changes, "after_id")).dropDuplicates(["file_id"])
         counts = _version_word_counts(load_lines(spark, tables_dir, "corpus"), versions)
         per_day = counts.join(broadcast_if_small(both), "file_id")
-        scratch = fresh_folder(spark, "index-changes")
+        pending = f"{state_dir}/{PENDING}"
         added = _materialize(per_day.where("new").select("day", "word", "doc", "n"),
-                             f"{scratch}/added")
-        affected = _materialize(per_day.select("day", "word").distinct(), f"{scratch}/affected")
+                             f"{pending}/added")
+        affected = _materialize(per_day.select("day", "word").distinct(), f"{pending}/affected")
         touched = _materialize(changes.select("day", F.col("path").alias("doc")),
-                               f"{scratch}/touched")
+                               f"{pending}/touched")
         touched_rows, affected_rows = _daily_sizes(touched), _daily_sizes(affected)
-        for day in days:
+        for day, catalog_rows in days.items():
             day_added = _only_day(added, day).select("word", "doc", "n")
             if last is None:
                 regrouped, kept = day_added, None
@@ -264,8 +266,8 @@ def index_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = N
                 F.collect_list(ranked_posting(F.col("doc"), F.col("n")))).alias("postings"))
             result = grouped if kept is None else kept.unionByName(grouped)
             result.write.mode("overwrite").parquet(_snapshot(state_dir, day))
+            _commit(spark, state_dir, day, catalog_rows)
             last = day
-        _remove_own_folder(spark, scratch)
     if last is None:
         return spark.createDataFrame(
             [], "word string, postings array<struct<doc:string,n:bigint>>")
@@ -284,9 +286,7 @@ def dedup_append(spark: SparkSession, tables_dir: str, state_dir: str | None = N
     """
     state_dir = state_dir or fresh_folder(spark, "dedup-append")
     catalog = load(spark, tables_dir, "text_files")
-    done = committed_batches(spark, state_dir)
-    last = done[-1] if done else None
-    days = pending_days(catalog, last, through)
+    last, days = pending_batches(spark, catalog, state_dir, through)
 
     def stored_through(day: str) -> DataFrame:
         store = spark.read.schema("line string, first_seen_at timestamp_ntz, batch date")
@@ -302,13 +302,13 @@ def dedup_append(spark: SparkSession, tables_dir: str, state_dir: str | None = N
                   .groupBy("line").agg(F.min("arrived_at").alias("first_seen_at")))
         if last is not None:
             firsts = firsts.join(stored_through(last).select("line"), "line", "left_anti")
-        scratch = fresh_folder(spark, "dedup-pending")
-        pending = _materialize(firsts.withColumn("day", _day("first_seen_at")), scratch)
-        for day in days:
+        pending = _materialize(firsts.withColumn("day", _day("first_seen_at")),
+                               f"{state_dir}/{PENDING}")
+        for day, catalog_rows in days.items():
             (_only_day(pending, day).select("line", "first_seen_at")
              .write.mode("overwrite").parquet(_snapshot(state_dir, day)))
+            _commit(spark, state_dir, day, catalog_rows)
             last = day
-        _remove_own_folder(spark, scratch)
     if last is None:
         return spark.createDataFrame([], "line string, first_seen_at timestamp_ntz")
     return stored_through(last).select("line", "first_seen_at")

@@ -33,6 +33,8 @@ CASES = [
     (corpus.file_token_stats, corpus_sql.FILE_TOKEN_STATS_SQL),
     (corpus.corpus_stats, corpus_sql.CORPUS_STATS_SQL),
     (corpus.word_line_index, corpus_sql.WORD_LINE_INDEX_SQL),
+    (corpus.word_weights, corpus_sql.WORD_WEIGHTS_SQL),
+    (corpus.next_word_counts, corpus_sql.NEXT_WORD_COUNTS_SQL),
     (corpus.index_lookup, corpus_sql.INDEX_LOOKUP_SQL),
     (records.parse_records, records_sql.PARSE_RECORDS_SQL),
     (records.record_rejects, records_sql.RECORD_REJECTS_SQL),
@@ -53,6 +55,7 @@ CASES = [
     (files.late_files, files_sql.LATE_FILES_SQL),
     (files.repeated_deliveries, files_sql.REPEATED_DELIVERIES_SQL),
     (files.quarantine_lines, files_sql.QUARANTINE_LINES_SQL),
+    (files.line_changes, files_sql.LINE_CHANGES_SQL),
     (files.file_line_counts, files_sql.FILE_LINE_COUNTS_SQL),
     (files.read_lines, files_sql.READ_LINES_SQL),
     (files.union_all, files_sql.UNION_ALL_SQL),
