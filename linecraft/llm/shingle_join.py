@@ -11,12 +11,13 @@ else emits signatures of pairs of them.
 
 Documents that share signatures, directly or through others, form a cell. In
 each cell the sets are compared exactly, in blocks of bounded size, so that
-no pair of documents ever becomes a row. Documents with equal sets count as
-one throughout.
+no pair of documents ever becomes a row. Large cells are first cut by the
+sizes of their sets. Documents with equal sets count as one throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, product
 
@@ -242,6 +243,20 @@ def _compare(words: int, percent: int):
     return run
 
 
+def _by_size(members: DataFrame, percent: int) -> DataFrame:
+    """Cut cells that exceed a block into slices of sets of like size.
+
+    The sizes of similar sets lie in the same or in neighbouring slices, as a
+    slice is a little wider than the similarity allows them to differ. Each
+    set also joins the next slice, where it meets the larger ones.
+    """
+    width = math.log(100 / percent) + 1e-6
+    slice_no = F.floor(F.log("n_shingles") / F.lit(width)).cast("int")
+    large = members.groupBy("cell").agg((F.count("*") > BLOCK).alias("large"))
+    return members.join(large, "cell").withColumn("slice", F.explode(
+        F.when(F.col("large"), F.array(slice_no, slice_no + 1)).otherwise(F.array(F.lit(0)))))
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: rank, n_shingles, component.
 
@@ -258,14 +273,18 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     cells = connected_components(signed.select(F.col("node").alias("b"), first.alias("a")))
     cells = stored(cells.withColumnRenamed("component", "cell"), "cells")
 
-    classes = described.groupBy("node").agg(F.min("rank").alias("rank"))
-    sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = classes.join(cells, "node").join(sizes, "cell").select(
-        "rank", "node", "cell", "blocks",
+    classes = described.groupBy("node").agg(
+        F.min("rank").alias("rank"), F.first("n_shingles").alias("n_shingles"))
+    members = _by_size(classes.join(cells, "node"), percent)
+    sizes = members.groupBy("cell", "slice").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(sizes, ["cell", "slice"]).select(
+        "rank", "node", "cell", "slice", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = stored(members.select("rank", "node", F.xxhash64(
-        "cell", F.least("own", "other"), F.greatest("own", "other")).alias("block")), "cell-members")
+        "cell", "slice", F.least("own", "other"), F.greatest("own", "other")).alias("block")),
+        "cell-members")
     links = (texts.join(members, "rank")
              .select("block", "node", "text").repartition("block").sortWithinPartitions("block")
              .mapInArrow(_compare(words, percent), "a long, b long"))
@@ -273,7 +292,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     smallest = classes.join(linked, "node").groupBy("component").agg(F.min("rank").alias("first"))
     named = stored(linked.join(smallest, "component").select("node", "first"), "components")
-    return (described.join(classes.withColumnRenamed("rank", "own"), "node")
+    return (described.join(classes.select("node", F.col("rank").alias("own")), "node")
             .join(named, "node", "left")
             .select("rank", "n_shingles", F.coalesce("first", "own").alias("component")))
 

@@ -78,6 +78,16 @@ def test_near_duplicates_match_brute_force(documents, words, percent):
     assert {r["doc_id"] for r in kept.collect()} == {g for _, g in expected.values()}
 
 
+def test_large_cells_lose_no_link(documents, monkeypatch):
+    words = [f"w{i}" for i in range(400)]
+    # Each text is the one before it with a tenth more words: a chain over many sizes.
+    sizes = [int(40 * 1.1 ** i) for i in range(24)]
+    rows = [(i, " ".join(words[:size]), "a") for i, size in enumerate(sizes)]
+    monkeypatch.setattr(shingle_join, "BLOCK", 2)
+    found = shingle_join.similar_documents(documents(rows), 5, 80).collect()
+    assert {r["component"] for r in found} == {0} and len(found) == len(rows)
+
+
 def test_repeated_passages(documents):
     passage = " ".join(f"shared{i}" for i in range(55)) + "."
     docs = documents([(1, "First own line.\n" + passage, "a"), (2, passage + "\nOther line.", "a"),
