@@ -1,13 +1,15 @@
 """Link documents whose sets of word shingles have a high Jaccard similarity.
 
 Candidates come from PartEnum signatures. Sets of like size form bands, within
-which a similarity bounds the number of differing shingles, k. The domain of
+which a similarity bounds the number of differing shingles. The domain of
 shingles is cut into groups of PARTS partitions, so many that some group holds
 at most SPARE differences, and one signature is made for each choice of PARTS
-minus SPARE partitions of each group. Two sufficiently similar sets therefore
-share a signature. Partitions without a shingle say little, so they give no
-signature. Only a set with so many of them that a partner might share nothing
-else emits signatures of pairs of them.
+minus SPARE partitions of a group. Two sufficiently similar sets therefore
+share a signature. One of very few shingles would also join texts that merely
+quote the same passage, so it is left out. In return small sets are signed
+under several cuts of the domain. Large sets need only their first GROUPS
+groups: hashing spreads the differences, so about half of all groups agree,
+and two similar sets share no signature with a chance below one in a billion.
 
 Documents that share signatures, directly or through others, form a cell. In
 each cell the sets are compared exactly, in blocks of bounded size, so that
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ from linecraft.llm.common import (hash_words, rank_id, read_documents, stored, t
 from linecraft.llm.components import connected_components
 
 PARTS, SPARE = 3, 1
+# Groups of partitions that each set is signed by in a band.
+GROUPS = 36
 # Sizes in a band differ by at most the similarity to the power of -BAND_WIDTH.
 BAND_WIDTH = 2
 BLOCK = 1024
@@ -80,18 +84,19 @@ class Signatures:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.plans: dict[int, list[tuple[int, int, int]]] = {}
+        self.plans: dict[int, list[tuple[int, int, int, int, int]]] = {}
 
-    def plan(self, size: int) -> list[tuple[int, int, int]]:
-        """Per band: its number, how many groups there are, and how many are surely alike."""
+    def plan(self, size: int) -> list[tuple[int, int, int, int, int]]:
+        """Cuts of the domain: band, cut, groups, groups signed, least shingles of a signature."""
         if size not in self.plans:
             plans = []
-            for number, high in bands(size, self.percent):
+            for band, high in bands(size, self.percent):
                 most = 2 * high * (100 - self.percent) // (100 + self.percent)
-                bad = most // (SPARE + 1)
-                sure = 1 if bad < 3 else 2 + bad // 8
-                if most or number:
-                    plans.append((number, bad + sure, sure))
+                groups = most // (SPARE + 1) + 1
+                least = max(1, high * (PARTS - SPARE) // (groups * PARTS * 2))
+                if most:  # otherwise only equal sets are similar enough
+                    plans += [(band, cut, groups, min(groups, GROUPS - cut * groups), least)
+                              for cut in range(math.ceil(GROUPS / groups))]
             self.plans[size] = plans
         return self.plans[size]
 
@@ -100,43 +105,33 @@ class Signatures:
         plans = [(i, len(s), *p) for i, s in enumerate(sets) if len(s) for p in self.plan(len(s))]
         if not plans:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        which, sizes, numbers, groups, sure = np.array(plans, np.int64).T
+        which, sizes, band, cut, groups, signed, least = np.array(plans, np.int64).T
         values = np.concatenate([sets[i] for i in which])
-        ends = np.cumsum(groups) * PARTS
-        place = _mix(values) >> np.uint64(32)
+        salt = _mix((cut + 1).astype(np.uint64) * MIX_A)
+        place = _mix(values ^ np.repeat(salt, sizes)) >> np.uint64(32)
         place = (place * np.repeat(groups * PARTS, sizes).astype(np.uint64)) >> np.uint64(32)
-        slot = place.astype(np.int64) + np.repeat(ends - groups * PARTS, sizes)
+        place = place.astype(np.int64)
+        used = place < np.repeat(signed * PARTS, sizes)
+        starts = np.cumsum(signed) - signed
+        slot = (place + np.repeat(starts * PARTS, sizes))[used]
+        values, slots = values[used], int(signed.sum()) * PARTS
         # A partition's content is the sum of its shingles' hashes, in two exact halves.
-        low = np.bincount(slot, values & np.uint64(0xFFFFFFFF), ends[-1]).astype(np.uint64)
-        high = np.bincount(slot, values >> np.uint64(32), ends[-1]).astype(np.uint64)
+        low = np.bincount(slot, values & np.uint64(0xFFFFFFFF), slots).astype(np.uint64)
+        high = np.bincount(slot, values >> np.uint64(32), slots).astype(np.uint64)
         content = _mix(low * MIX_A + high).reshape(-1, PARTS)
-        empty = (np.bincount(slot, minlength=ends[-1]) == 0).reshape(-1, PARTS)
-        owner = np.repeat(np.arange(len(plans)), groups)
-        first = np.repeat(ends // PARTS - groups, groups)
-        label = (np.repeat(numbers, groups) << 32) + np.arange(len(owner)) - first
-        found, blank = [], []
+        held = np.bincount(slot, minlength=slots).reshape(-1, PARTS)
+        group = np.arange(len(content)) - np.repeat(starts, signed)
+        label = np.repeat((band << 32) + (cut << 16), signed) + group
+        owner, least = np.repeat(which, signed), np.repeat(least, signed)
+        owners, signatures = [], []
         for code, chosen in enumerate(combinations(range(PARTS), PARTS - SPARE)):
             out = _mix((label * 64 + code).astype(np.uint64) * MIX_A)
             for part in chosen:
                 out = _mix(out * MIX_A + content[:, part])
-            found.append(out)
-            blank.append(empty[:, chosen].all(axis=1))
-        found, blank = np.stack(found, 1), np.stack(blank, 1)
-        blank_groups = np.bincount(owner, blank.any(axis=1), len(plans))
-        owners, signatures = [], []
-        # At least ``sure`` groups are alike. If all of them are alike by empty
-        # partitions, both sets have one of these, or a pair of them, in common.
-        for plan in np.flatnonzero(blank_groups >= sure).tolist():
-            start = ends[plan] // PARTS - groups[plan]
-            own = slice(start, start + groups[plan])
-            codes = [f[b] for f, b in zip(found[own], blank[own]) if b.any()]
-            for chosen in combinations(codes, min(2, int(sure[plan]))):
-                for several in product(*chosen):
-                    owners.append(which[plan])
-                    signatures.append(np.array(several, np.uint64).sum(dtype=np.uint64))
-        return (np.append(np.repeat(which[owner], (~blank).sum(axis=1)),
-                          np.array(owners, np.int64)),
-                np.append(found[~blank], np.array(signatures, np.uint64)))
+            telling = held[:, chosen].sum(axis=1) >= least
+            owners.append(owner[telling])
+            signatures.append(out[telling])
+        return np.concatenate(owners), np.concatenate(signatures)
 
 
 def _hashed_sets(batches: Iterator[pa.RecordBatch], words: int):

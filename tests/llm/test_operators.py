@@ -78,6 +78,28 @@ def test_near_duplicates_match_brute_force(documents, words, percent):
     assert {r["doc_id"] for r in kept.collect()} == {g for _, g in expected.values()}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_sets_at_the_threshold_share_signatures(percent):
+    draw, signatures = np.random.default_rng(percent), shingle_join.Signatures(percent)
+    for union in [7, 10, 20, 41, 100, 500, 2000] * 20:
+        values = draw.integers(0, 1 << 63, union).astype(np.uint64)
+        common = -(-union * percent // 100)
+        middle = int(draw.integers(common, union + 1))
+        pair = [values[:middle], np.append(values[:common], values[middle:])]
+        owner, found = signatures.of(pair)
+        assert len(np.intersect1d(found[owner == 0], found[owner == 1])) > 5
+
+
+def test_texts_that_share_a_passage_are_no_candidates():
+    draw, signatures = np.random.default_rng(1), shingle_join.Signatures(80)
+    passage = draw.integers(0, 1 << 63, 40).astype(np.uint64)
+    sets = [np.append(passage, draw.integers(0, 1 << 63, 400).astype(np.uint64))
+            for _ in range(300)]
+    owner, found = signatures.of(sets)
+    pairs = np.unique(np.stack([found, owner.astype(np.uint64)]), axis=1)[0]
+    assert len(pairs) - len(np.unique(pairs)) < 100  # of 44,850 pairs
+
+
 def test_large_cells_lose_no_link(documents, monkeypatch):
     words = [f"w{i}" for i in range(400)]
     # Each text is the one before it with a tenth more words: a chain over many sizes.
