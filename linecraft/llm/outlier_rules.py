@@ -7,6 +7,10 @@ source gets a robust mean and covariance: the minimum-covariance-determinant
 estimate, found by concentration steps. Each step keeps the COVERAGE share of
 the group nearest to the last estimate and estimates anew from these rows.
 Texts whose squared Mahalanobis distance exceeds CUTOFF are rejected.
+
+A group of few texts has no estimate of its own that would hold. Its texts are
+judged by the estimate of their language, or of all texts where the language
+has few too.
 """
 
 from __future__ import annotations
@@ -33,7 +37,7 @@ LEAST_SPREAD = np.array([0.5, 0.05, 0.1, 0.12, 0.12])
 COVERAGE, STEPS = 0.75, 4
 # A covariance of the inner 75% of five normal variables is too small by this factor.
 CONSISTENCY = 1.41
-# Groups with fewer rows than this have no estimate and reject nothing.
+# Groups with fewer rows than this are judged by the next wider estimate.
 MIN_GROUP = 30
 CUTOFF = 40.0
 
@@ -104,44 +108,58 @@ def _distance():
     return total
 
 
+def _pools() -> list:
+    """The keys of a row's group, of its language, and of all rows."""
+    none = F.lit(None).cast("string")
+    return [F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+            for level, (lang, source) in enumerate(
+                [(F.col("lang"), F.col("source")), (F.col("lang"), none), (none, none)])]
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
-    """Per group the mean and the inverse covariance of its rows, and their number."""
+    """Per pool the mean and the inverse covariance of its rows, and their number."""
     p = len(FEATURES)
     upper = [F.covar_pop(FEATURES[i], FEATURES[j]) for i in range(p) for j in range(i, p)]
-    found = rows.groupBy("lang", "source").agg(
+    found = rows.groupBy("pool").agg(
         F.array(*[F.avg(x) for x in FEATURES]).alias("center"),
         F.array(*upper).alias("upper"), F.count("*").alias("rows"))
-    return stored(found.select("lang", "source", "center", "rows", F.pandas_udf(
+    return stored(found.select("pool", "center", "rows", F.pandas_udf(
         _precisions, "array<double>")("upper").alias("precision")), "group-estimates")
 
 
-def _joined(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    groups = groups.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                           *[c for c in groups.columns if c not in ("lang", "source")])
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    return rows.join(groups, same, "left").drop("_lang", "_source")
-
-
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Robust center and precision per language and source.
+    """Robust center and precision per language and source, per language, and of all rows.
 
     Starts from the medians with the least spreads, then concentrates. All
-    rows take part in every step; only one row per group is ever gathered.
+    rows take part in every step; only one row per pool is ever gathered.
     """
-    groups = rows.groupBy("lang", "source").agg(
+    rows = rows.select(F.explode(F.array(*_pools())).alias("pool"), *FEATURES)
+    groups = rows.groupBy("pool").agg(
         F.array(*[F.percentile_approx(x, 0.5, 1000) for x in FEATURES]).alias("center"))
     start = [float(v) for v in np.diag(1 / LEAST_SPREAD ** 2).ravel()]
     groups = stored(groups.withColumn("precision", F.array(*map(F.lit, start))), "group-estimates")
     for _ in range(STEPS):
-        measured = _joined(rows, groups).withColumn("distance", _distance())
-        reach = stored(measured.groupBy("lang", "source").agg(
+        measured = rows.join(groups, "pool").withColumn("distance", _distance())
+        reach = stored(measured.groupBy("pool").agg(
             F.percentile_approx("distance", COVERAGE, 1000).alias("reach")), "group-reach")
-        near = _joined(measured.drop("center", "precision", "rows"), reach).filter(
+        near = measured.select("pool", *FEATURES, "distance").join(reach, "pool").filter(
             "distance <= reach")
         groups = _estimate(near)
     return groups
 
 
+def _with_estimate(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add center and precision of the narrowest pool of each row that has enough rows."""
+    enough = (F.col("rows") >= MIN_GROUP * COVERAGE) | (F.col("pool.level") == 2)
+    groups = groups.filter(enough).select("pool", F.struct("center", "precision").alias("found"))
+    for level, pool in enumerate(_pools()):
+        own = groups.filter(F.col("pool.level") == level).withColumnsRenamed(
+            {"pool": f"pool{level}", "found": f"found{level}"})
+        rows = rows.join(own, pool == F.col(f"pool{level}"), "left")
+    found = F.coalesce("found0", "found1", "found2")
+    return rows.withColumns({"center": found["center"], "precision": found["precision"]})
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """doc_id, the counts, base_failed, distance and kept for every document.
 
@@ -152,8 +170,9 @@ def judged(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text", "lang", "source")
     rows = stored(with_features(texts.mapInArrow(_counted, schema)), "text-statistics")
     groups = robust_estimates(rows.filter("not base_failed"))
-    out = _joined(rows, groups).withColumn("distance", F.coalesce(F.when(
-        F.col("rows") >= MIN_GROUP * COVERAGE, _distance()), F.lit(0.0)))
+    # Without any estimate, no text has passed the base rule.
+    out = _with_estimate(rows, groups).withColumn(
+        "distance", F.coalesce(_distance(), F.lit(0.0)))
     return out.select("doc_id", *COUNTS, "base_failed", "distance",
                       (~F.col("base_failed") & (F.col("distance") <= CUTOFF)).alias("kept"))
 

@@ -178,6 +178,22 @@ def test_text_counts():
     assert outlier_rules.text_counts(None) == outlier_rules.text_counts("") == (0, 0, 0, 0, 0)
 
 
+def test_small_groups_are_judged_too(documents):
+    draw = random.Random(3)
+    plain = [" ".join(f"w{draw.randint(0, 10 ** 6)}" for _ in range(draw.randint(80, 160)))
+             for _ in range(70)]
+    # Text made up for the test: every word is followed by symbols.
+    noise = " ".join(f"w{i} #$%&|<>*#$%&|<>*" for i in range(60))
+    rows = [(i, text, f"s{i % 10}") for i, text in enumerate([*plain, noise])]
+    docs = documents([*rows, (71, plain[0] + " more", None)])
+    kept = {r["doc_id"]: r["kept"] for r in outlier_rules.judged(docs).collect()}
+    assert [i for i, keep in kept.items() if not keep] == [70] and len(kept) == 72
+    # Languages that are small as well are judged by all documents.
+    alone = docs.withColumn("lang", F.concat(F.lit("l"), F.col("doc_id") % 9))
+    kept = {r["doc_id"]: r["kept"] for r in outlier_rules.judged(alone).collect()}
+    assert [i for i, keep in kept.items() if not keep] == [70] and len(kept) == 72
+
+
 @pytest.mark.parametrize("operator, label", [(toxicity, "toxic"), (quality_classifier, "quality")])
 def test_classifiers_on_held_out_documents(spark, data_dir, operator, label):
     folder = os.path.join(data_dir, "sf0.01")
