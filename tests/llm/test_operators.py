@@ -120,6 +120,19 @@ def test_repeated_passages(documents):
     assert rows[3]["removed"] == rows[4]["removed"] == []
 
 
+def test_passages_inside_edited_sentences(documents):
+    own = [[f"own{d}x{i}" for i in range(90)] for d in range(3)]
+    for size, ends in [(55, ()), (55, (22, 33)), (50, (9, 18, 27, 36, 45)), (90, (40,))]:
+        passage = [f"p{i}" + "." * (i in ends) for i in range(size)]
+        texts = [" ".join([*o[:40], *passage, *o[40:]]) + "." for o in own]
+        rows = {r["doc"]["doc_id"]: r["text"].split() for r in substring_dedup.without_repeats(
+            documents(list(zip(range(3), texts, "aaa")))).collect()}
+        assert rows[0] == texts[0].split()
+        for d in (1, 2):
+            assert len([w for w in rows[d] if w[0] == "p"]) < 50
+            assert [w.strip(".") for w in rows[d] if w[0] == "o"] == own[d]
+
+
 def test_mixing_reaches_its_targets(documents):
     docs = documents([(i, "w " * (1 + i % 9), "abc"[min(2, i % 12)]) for i in range(3000)])
     rows = source_mixing.with_copies(docs).groupBy("doc.source").agg(
