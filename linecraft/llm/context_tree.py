@@ -2,18 +2,15 @@
 
 A text is a sequence of words, lower-cased in A-Z, each ended by a space, and
 an end sign. Each byte is eight binary decisions. In every context, that is
-the last bytes back to the start of the word, a decision has a
+the last bytes of the text, across words, a decision has a
 Krichevsky-Trofimov estimate from its counts, and the context tree mixes the
 estimates of all depths by how well each depth coded the training texts.
 
-Each frequent language of the training texts has a tree of its own. A text of
-unknown language is scored by all trees, weighted by their shares of the
-training texts, so the trees' mixture is one model of the whole text.
-
-Counts come from all words of all training texts. A tree has the contexts
-that the most frequent words have, so its size is bounded and it can be sent
-to every task; what follows these contexts is counted over the whole corpus.
-A context that is not in the tree counts for its longest ending that is.
+The tree has every context of every training text. It is a table of the
+contexts of DEPTH bytes, kept together by their last TOP bytes: such a group is
+a whole subtree, weighted in one task. Only the contexts of up to TOP bytes,
+whose number is bounded, are gathered to join the subtrees. Texts are scored in
+blocks: the distinct contexts of a block meet the table once.
 """
 
 from __future__ import annotations
@@ -28,63 +25,39 @@ from pyspark.sql import functions as F
 
 from linecraft.llm.common import fold, hash_words, rank_id, read_documents, stored, text_bytes
 
-DEPTH = 7
-# Trees, words whose contexts form a tree, and words whose counts every task knows.
-TREES, CONTEXT_WORDS, KNOWN_WORDS = 6, 6_000, 100_000
+DEPTH, TOP = 7, 3
+# Bytes of text in a block, and contexts that are weighted at once.
+BLOCK_BYTES, CHUNK = 8_000_000, 1_000_000
+# Words whose counts every task knows.
+KNOWN_WORDS = 100_000
 HELD_OUT_FOLD, FOLDS = 2, 7
 END = b"\0"
 MAX_REMEMBERED = 400_000
 U8 = np.uint64(8)
+REST = np.uint64(8 * (8 - TOP))
+LOW = np.uint64(255)
+
 
+def tokens(text: str | None) -> list[bytes]:
+    """Lower-cased words, then the end sign."""
+    return [*(w if w != END else b"\0\0" for w in text_bytes(text).lower().split()), END]
 
-def positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All coded bytes of the words: word index, byte, last DEPTH bytes, context length.
 
-    A context reaches back to the space before the word, that one included.
+def followers(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Every coded byte with its context, and the text that it is in.
+
+    The highest byte of a value is the one just before the coded byte, the next
+    the one before that, and the lowest the coded byte. So values that share an
+    ending of their contexts are neighbours. Before a text are end signs.
     """
-    sizes = np.array([len(w) for w in words]) + (np.array([w != END for w in words]))
-    text = b"".join([w if w == END else w + b" " for w in words])
-    data = np.frombuffer(text, np.uint8).astype(np.uint64)
-    inside = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    recent = np.zeros(len(data), np.uint64)
-    for back in range(DEPTH, 0, -1):
-        before = np.roll(data, back)
-        before = np.where(inside >= back, before, np.where(inside == back - 1, 32, 0))
-        recent = (recent << U8) | before.astype(np.uint64)
-    return np.repeat(np.arange(len(words)), sizes), data, recent, np.minimum(inside + 1, DEPTH)
-
-
-def context_key(recent: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The last ``length`` bytes, marked by a leading 1."""
-    bits = length.astype(np.uint64) * U8
-    one = np.uint64(1) << bits
-    return (recent & (one - np.uint64(1))) | one
-
-
-class Contexts:
-    """A sorted set of contexts that holds each context's endings too."""
-
-    def __init__(self, words: list[bytes]):
-        _, _, recent, length = positions([END, *words])
-        self.keys = np.unique(np.concatenate(
-            [context_key(recent, np.minimum(length, d)) for d in range(DEPTH + 1)]))
-
-    def index(self, keys: np.ndarray) -> np.ndarray:
-        """Where each context is, -1 for those that are missing."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, at, -1)
-
-    def longest(self, recent: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """The longest ending of each context that is in the set."""
-        found = self.index(context_key(recent, length))
-        rest = np.flatnonzero(found < 0)
-        for depth in range(DEPTH - 1, -1, -1):
-            rest = rest[found[rest] < 0]
-            if not len(rest):
-                break
-            tried = rest[length[rest] > depth]
-            found[tried] = self.index(context_key(recent[tried], np.full(len(tried), depth)))
-        return found
+    parts = [b" ".join(tokens(t)[:-1] + [END]) for t in texts]
+    data = np.frombuffer(b"".join(END * DEPTH + part for part in parts), np.uint8)
+    sizes = np.array([len(part) for part in parts], np.int64)
+    owner = np.repeat(np.arange(len(parts)), sizes)
+    out = data[DEPTH:].astype(np.uint64)
+    for back in range(1, DEPTH + 1):
+        out |= data[DEPTH - back:-back].astype(np.uint64) << np.uint64(64 - 8 * back)
+    return out[np.arange(len(owner)) + owner * DEPTH], owner
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -103,250 +76,270 @@ def _block(n: np.ndarray) -> np.ndarray:
             - _log_gamma(n.sum(axis=1) + 1))
 
 
-class ContextTree:
-    """Weighted byte probabilities from counts of (context, next byte)."""
-
-    def __init__(self, contexts: Contexts, context: np.ndarray, byte: np.ndarray, n: np.ndarray):
-        self.contexts = contexts
-        if not len(context):  # without training texts, one end sign
-            context, byte, n = np.zeros(1, np.int64), np.zeros(1, np.int64), np.ones(1)
-        keys = contexts.keys
-        depth = (np.frexp(keys.astype(np.float64))[1] - 1) // 8
-        bits = np.maximum(depth - 1, 0).astype(np.uint64) * U8
-        one = np.uint64(1) << bits
-        self.parent = contexts.index((keys & (one - np.uint64(1))) | one)
-        # Decisions: a context with the bits of the byte so far, after a leading 1.
-        nodes, counts = [], []
-        for bit in range(8):
-            nodes.append(context * 256 + ((1 << bit) | (byte >> (8 - bit))))
-            ones = (byte >> (7 - bit)) & 1
-            counts.append(np.stack([n * (1 - ones), n * ones], 1))
-        nodes, counts = np.concatenate(nodes), np.concatenate(counts).astype(float)
-        levels = depth[nodes // 256]
-        own = [(np.zeros(0, np.int64), np.zeros((0, 2)))] * (DEPTH + 1)
-        tables: list = [None] * (DEPTH + 1)
-        weighted = np.zeros(0)
-        above, total = np.zeros(0, np.int64), np.zeros((0, 2))
-        for level in range(DEPTH, -1, -1):
-            here = levels == level
-            own[level] = (nodes[here], counts[here])
-            key, inverse = np.unique(np.concatenate([nodes[here], above]), return_inverse=True)
-            direct, below = inverse[:here.sum()], inverse[here.sum():]
-            rest = np.stack([np.bincount(direct, counts[here][:, i], len(key)) for i in (0, 1)], 1)
-            full = rest + np.stack([np.bincount(below, total[:, i], len(key)) for i in (0, 1)], 1)
-            alone, split = _block(full), _block(rest) + np.bincount(below, weighted, len(key))
-            leaf = np.bincount(below, minlength=len(key)) == 0
-            mixed = np.where(leaf, alone, np.logaddexp(alone, split) - np.log(2))
-            stay = np.where(leaf, 1.0, np.exp(alone - np.log(2) - mixed))
-            tables[level] = (key, full, rest, stay)
-            above, total, weighted = self.parent[key // 256] * 256 + key % 256, full, mixed
-        self._mix(tables)
-        # The whole byte's log probability, for bytes seen in a context.
-        pairs = np.unique(context * 256 + byte)
-        self.pairs, self.pair_logs = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        logs = self.log_probability(pairs // 256, pairs % 256).astype(np.float32)
-        self.pairs, self.pair_logs = pairs, logs
-
-    def _mix(self, tables: list) -> None:
-        """From the root down, the mixed probability of a one at every decision."""
-        keys, stops, ends = [], [], []
-        above, carried, left = np.zeros(0, np.int64), np.zeros(0), np.zeros(0)
-        for level, (key, full, rest, stay) in enumerate(tables):
-            base, weight = np.zeros(len(key)), np.ones(len(key))
-            if level:
-                at = np.searchsorted(above, self.parent[key // 256] * 256 + key % 256)
-                base, weight = carried[at], left[at]
-            one, direct = ((c[:, 1] + 0.5) / (c.sum(axis=1) + 1) for c in (full, rest))
-            keys.append(key)
-            stops.append(base + weight * one)
-            ends.append(base + weight * (stay * one + (1 - stay) * np.where(
-                rest.sum(axis=1) > 0, direct, one)))
-            above, carried, left = key, base + weight * stay * one, weight * (1 - stay)
-        order = np.argsort(np.concatenate(keys))
-        self.nodes = np.concatenate(keys)[order]
-        self.stop, self.end = (np.concatenate(v)[order].astype(np.float32) for v in (stops, ends))
-
-    def log_probability(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """log10 of each byte's probability in its context."""
-        if len(self.pairs):
-            key = context * 256 + byte
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            out = self.pair_logs[at].astype(float)
-            rest = np.flatnonzero(self.pairs[at] != key)
-            if len(rest):
-                out[rest] = self._by_bits(context[rest], byte[rest])
-            return out
-        return np.concatenate([self._by_bits(context[i:i + 200_000], byte[i:i + 200_000])
-                               for i in range(0, len(context), 200_000)])
-
-    def _by_bits(self, context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(context))
+def _shorter(nodes: np.ndarray) -> np.ndarray:
+    """The same decisions in the contexts that are one byte shorter."""
+    return ((nodes >> np.uint64(16)) << U8) | (nodes & LOW)
+
+
+def _prefix(values: np.ndarray, bit: int) -> np.ndarray:
+    """The bits of the coded byte before ``bit``, after a leading 1."""
+    return np.uint64(1 << bit) | ((values & LOW) >> np.uint64(8 - bit))
+
+
+class Level:
+    """Decisions in contexts of one depth: counts, weighted log probability, and the share of
+    the weight that stays at this depth."""
+
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray, below: np.ndarray | None = None):
+        self.nodes, inverse = np.unique(nodes, return_inverse=True)
+        size = len(self.nodes)
+        self.counts = np.stack([np.bincount(inverse, counts[:, i], size) for i in (0, 1)], 1)
+        # Most decisions have the same few counts.
+        pairs, back = np.unique(self.counts[:, 0] + 1j * self.counts[:, 1], return_inverse=True)
+        self.mixed = _block(np.stack([pairs.real, pairs.imag], 1))[back]
+        self.stay = np.ones(size)
+        if below is not None:
+            alone = self.mixed - np.log(2)
+            self.mixed = np.logaddexp(alone, np.bincount(inverse, below, size) - np.log(2))
+            self.stay = np.exp(alone - self.mixed)
+
+    def above(self) -> Level:
+        return Level(_shorter(self.nodes), self.counts, self.mixed)
+
+    def mix(self, base: np.ndarray, weight: np.ndarray) -> None:
+        """Set the probability of a one, given what shorter contexts add and leave."""
+        one = (self.counts[:, 1] + 0.5) / (self.counts.sum(axis=1) + 1)
+        self.one = base + weight * one
+        self.base, self.left = base + weight * self.stay * one, weight * (1 - self.stay)
+
+    def mix_below(self, longer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.nodes, _shorter(longer))
+        return self.base[at], self.left[at]
+
+
+def subtree(values: np.ndarray, n: np.ndarray) -> list[Level]:
+    """Levels TOP to DEPTH from counts of distinct contexts with their coded bytes."""
+    nodes = np.concatenate([(values & ~LOW) | _prefix(values, bit) for bit in range(8)])
+    ones = np.concatenate([(values >> np.uint64(7 - bit)) & np.uint64(1) for bit in range(8)])
+    counts = np.tile(n.astype(float), 8)
+    levels = [Level(nodes, np.stack([counts * (1 - ones.astype(float)), counts * ones], 1))]
+    while len(levels) <= DEPTH - TOP:
+        levels.insert(0, levels[0].above())
+    return levels
+
+
+class Crown:
+    """The contexts of fewer than TOP bytes, and what they leave to those of TOP bytes."""
+
+    def __init__(self, nodes: np.ndarray, counts: np.ndarray, mixed: np.ndarray):
+        order = np.argsort(nodes)
+        self.nodes = nodes[order]
+        levels = [Level(_shorter(nodes), counts, mixed)]
+        while len(levels) < TOP:
+            levels.insert(0, levels[0].above())
+        levels[0].mix(np.zeros(len(levels[0].nodes)), np.ones(len(levels[0].nodes)))
+        for upper, lower in zip(levels, levels[1:]):
+            lower.mix(*upper.mix_below(lower.nodes))
+        self.base, self.left = levels[-1].mix_below(self.nodes)
+        self.ones = [(level.nodes, level.one) for level in levels]
+
+    def log_probability(self, values: np.ndarray, levels: list[Level]) -> np.ndarray:
+        """log10 of the probability of each coded byte in its context."""
+        if len(levels[0].nodes):
+            at = np.searchsorted(self.nodes, levels[0].nodes)
+            levels[0].mix(self.base[at], self.left[at])
+            for upper, lower in zip(levels, levels[1:]):
+                lower.mix(*upper.mix_below(lower.nodes))
+        tables = self.ones + [(x.nodes, x.one) for x in levels if len(x.nodes)]
+        depths = range(len(tables) - 1, -1, -1)
+        out = np.zeros(len(values))
         for bit in range(8):
-            prefix = (1 << bit) | (byte >> (8 - bit))
-            one, at = np.full(len(context), 0.5), context.copy()
-            rest, first = np.arange(len(context)), True
-            while len(rest):
-                key = at[rest] * 256 + prefix[rest]
-                spot = np.minimum(np.searchsorted(self.nodes, key), len(self.nodes) - 1)
-                hit = self.nodes[spot] == key
-                one[rest[hit]] = (self.end if first else self.stop)[spot[hit]]
-                # A decision not seen in this context is taken by a shorter one.
-                rest = rest[~hit & (self.contexts.keys[at[rest]] > 1)]
-                at[rest], first = self.parent[at[rest]], False
-            out += np.log10(np.where((byte >> (7 - bit)) & 1, one, 1 - one))
+            one, rest = np.full(len(values), 0.5), np.arange(len(values))
+            for depth in depths:  # a decision not seen in a context is taken by a shorter one
+                nodes, known = tables[depth]
+                if not len(rest) or not len(nodes):
+                    continue
+                context = values[rest] >> np.uint64(64 - 8 * depth) if depth else np.uint64(0)
+                node = (context << U8) | _prefix(values[rest], bit)
+                at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+                hit = nodes[at] == node
+                one[rest[hit]] = known[at[hit]]
+                rest = rest[~hit]
+            out += np.log10(np.where((values >> np.uint64(7 - bit)) & np.uint64(1), one, 1 - one))
         return out
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each word with its end."""
-        out = np.zeros(len(words))
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
-            owner, byte, recent, length = positions(part)
-            found = self.log_probability(self.contexts.longest(recent, length),
-                                         byte.astype(np.int64))
-            out[i:i + len(part)] = np.bincount(owner, found, len(part))
-        return out
 
+def _block_contexts(table: pa.Table) -> pa.Table:
+    """The distinct contexts of a block, packed by their last TOP bytes, with training counts."""
+    values, owner = followers(table.column("text").to_pylist())
+    learned = np.array(table.column("learned").to_pylist(), bool)[owner]
+    found = np.unique(values)
+    trained, times = np.unique(values[learned], return_counts=True)
+    n = np.zeros(len(found), np.uint32)
+    n[np.searchsorted(found, trained)] = times
+    ending, start = np.unique(found >> REST, return_index=True)
+    # Sorted values share their high bytes; byte by byte they take little space.
+    packed = np.ascontiguousarray(found.view(np.uint8).reshape(-1, 8)[:, :8 - TOP].T)
+    times = np.ascontiguousarray(n.view(np.uint8).reshape(-1, 4).T)
+    stops = [*start[1:].tolist(), len(found)]
+    pieces = list(zip(start.tolist(), stops))
+    return pa.table({
+        "ending": pa.array(ending.astype(np.int32)),
+        "block": pa.array(np.full(len(ending), table.column("block")[0].as_py(), np.int64)),
+        "contexts": pa.array([packed[:, a:b].tobytes() for a, b in pieces], pa.binary()),
+        "n": pa.array([times[:, a:b].tobytes() for a, b in pieces], pa.binary())})
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]):
+    """Whole groups of sorted rows: endings, blocks, sizes, contexts and counts."""
+    held, size = [], 0
+    for batch in batches:
+        for row in zip(*[batch.column(i).to_pylist() for i in range(4)]):
+            if size > CHUNK and row[0] != held[-1][0]:
+                yield _unpacked(held)
+                held, size = [], 0
+            held.append(row)
+            size += len(row[3]) // 4
+    if held:
+        yield _unpacked(held)
+
+
+def _unpacked(rows: list) -> tuple:
+    endings, blocks, contexts, counts = zip(*rows)
+    sizes = np.array([len(c) // 4 for c in counts])
+    n = np.concatenate([np.frombuffer(c, np.uint8).reshape(4, -1) for c in counts], 1)
+    n = np.ascontiguousarray(n.T).view(np.uint32).ravel()
+    raw = np.zeros((len(n), 8), np.uint8)
+    raw[:, :8 - TOP] = np.concatenate(
+        [np.frombuffer(c, np.uint8).reshape(8 - TOP, -1) for c in contexts], 1).T
+    values = raw.view(np.uint64).ravel() | (np.repeat(np.array(endings, np.uint64), sizes) << REST)
+    distinct, inverse = np.unique(values, return_inverse=True)
+    total = np.bincount(inverse, n, len(distinct))
+    levels = subtree(distinct[total > 0], total[total > 0])
+    return endings, blocks, sizes, distinct, inverse, levels
+
+
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The decisions in contexts of TOP bytes, weighted over all longer ones."""
+    for *_, levels in _chunks(batches):
+        root = levels[0]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(root.nodes.astype(np.int64)), pa.array(root.counts[:, 0]),
+             pa.array(root.counts[:, 1]), pa.array(root.mixed)],
+            names=["node", "zeros", "ones", "mixed"])
 
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-cased words, then the end sign."""
-    return [*(w if w != END else b"\0\0" for w in text_bytes(text).lower().split()), END]
 
+def _answers(crown: Crown):
+    """Log probabilities for each block, in the order of its contexts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for endings, blocks, sizes, distinct, inverse, levels in _chunks(batches):
+            logs = crown.log_probability(distinct, levels).astype(np.float32)[inverse]
+            pieces = np.split(logs, np.cumsum(sizes)[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(endings, pa.int32()), pa.array(blocks, pa.int64()),
+                 pa.array([piece.tobytes() for piece in pieces], pa.binary())],
+                names=["ending", "block", "logs"])
+    return run
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each tree's texts with their counts, summed over several batches."""
-    counts: dict[int, Counter] = {}
-    for batch in batches:
-        for text, tree in zip(*[batch.column(i).to_pylist() for i in range(2)]):
-            counts.setdefault(tree, Counter()).update(tokens(text))
-        if sum(map(len, counts.values())) > MAX_REMEMBERED:
-            yield from _rows(counts)
-            counts = {}
-    yield from _rows(counts)
 
+def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """The score of each text of a block."""
+    values, owner = followers(texts.column("text").to_pylist())
+    _, inverse = np.unique(values, return_inverse=True)
+    logs = np.frombuffer(b"".join(answers.sort_by("ending").column("logs").to_pylist()), np.float32)
+    return pa.table({"row": texts.column("row"),
+                     "score": pa.array(np.bincount(owner, logs[inverse], texts.num_rows))})
 
-def _rows(counts: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
-    for tree, found in counts.items():
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([tree] * len(found), pa.int32()), pa.array(list(found), pa.binary()),
-             pa.array(list(found.values()), pa.int64())], names=["tree", "word", "n"])
 
+def text_scores(texts: DataFrame) -> DataFrame:
+    """row and score of the table ``texts(row, text, learned)``, learned from its marked rows."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = texts.withColumn("block", F.pmod("row", F.lit(size // BLOCK_BYTES + 1)))
+    contexts = stored(blocks.groupBy("block").applyInArrow(
+        _block_contexts, "ending int, block long, contexts binary, n binary"), "contexts")
+    grouped = contexts.repartition("ending").sortWithinPartitions("ending")
+    roots = grouped.mapInArrow(_roots, "node long, zeros double, ones double, mixed double").toPandas()
+    crown = Crown(roots["node"].to_numpy(np.uint64), roots[["zeros", "ones"]].to_numpy(float),
+                  roots["mixed"].to_numpy(float))
+    answers = grouped.mapInArrow(_answers(crown), "ending int, block long, logs binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _block_scores, "row long, score double")
 
-def _followers(trees: list[Contexts]):
-    """What follows each context of each tree, in the words of a batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = np.array(batch.column(0).to_pylist(), dtype=object)
-            shares = np.stack(batch.column(1).to_numpy(zero_copy_only=False)) if len(words) else []
-            for tree, contexts in enumerate(trees if len(words) else []):
-                held = np.flatnonzero(shares[:, tree])
-                if not len(held):
-                    continue
-                owner, byte, recent, length = positions(words[held].tolist())
-                key = contexts.longest(recent, length) * 256 + byte.astype(np.int64)
-                key, inverse = np.unique(key, return_inverse=True)
-                n = np.bincount(inverse, shares[held, tree][owner]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), tree, np.int32)), pa.array(key), pa.array(n)],
-                    names=["tree", "follower", "n"])
-    return run
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their counts, summed over several batches."""
+    counts: Counter = Counter()
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            counts.update(tokens(text))
+        if len(counts) > MAX_REMEMBERED:
+            yield _rows(counts)
+            counts = Counter()
+    yield _rows(counts)
+
+
+def _rows(counts: Counter) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())],
+        names=["word", "n"])
 
 
-def _scores(trees: list[ContextTree], weights: np.ndarray, known: np.ndarray, known_counts: np.ndarray):
-    """Per text its number of tokens, its score, and what the known words add to the base.
+def _base_scores(known: np.ndarray, known_counts: np.ndarray):
+    """Per text its number of tokens and what the known words add to the base.
 
     Other words are returned as hashes, repeats included.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, hashes, counts = {}, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        logs = np.zeros((0, len(trees)))
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 lists = [tokens(t) for t in part.column("text").to_pylist()]
                 if len(seen) > MAX_REMEMBERED:
-                    seen, hashes, logs, counts = {}, hashes[:0], logs[:0], counts[:0]
+                    seen, hashes, counts = {}, hashes[:0], counts[:0]
                 new = list({w: None for words in lists for w in words if w not in seen})
                 seen.update(zip(new, range(len(seen), len(seen) + len(new))))
                 added = hash_words(new)
                 at = np.minimum(np.searchsorted(known, added), len(known) - 1)
-                hashes, logs = np.append(hashes, added), np.concatenate(
-                    [logs, np.stack([tree.score(new) for tree in trees], 1)])
+                hashes = np.append(hashes, added)
                 counts = np.append(counts, np.where(known[at] == added, known_counts[at], 0))
                 rows = []
                 for words in lists:
                     codes = np.fromiter(map(seen.__getitem__, words), np.int64, len(words))
                     found = counts[codes]
                     rows.append((len(words), int((found > 0).sum()), np.log10(found + 1.0).sum(),
-                                 _mixture(logs[codes].sum(axis=0), weights), hashes[codes[found == 0]].view(np.int64)))
-                n, n_known, base, score, others = zip(*rows)
+                                 hashes[codes[found == 0]].view(np.int64)))
+                n, n_known, base, others = zip(*rows)
                 offsets = np.append(0, np.cumsum([len(o) for o in others])).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("row"), pa.array(n, pa.int64()),
-                     pa.array(n_known, pa.int64()), pa.array(base), pa.array(score),
+                     pa.array(n_known, pa.int64()), pa.array(base),
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(others)))],
-                    names=["doc_id", "row", "n_tokens", "n_known", "base", "score", "others"])
+                    names=["doc_id", "row", "n_tokens", "n_known", "base", "others"])
     return run
 
 
-def _mixture(logs: np.ndarray, weights: np.ndarray) -> float:
-    """log10 of the weighted sum of probabilities given by their log10."""
-    most = logs.max()
-    return float(most + np.log10((weights * 10.0 ** (logs - most)).sum()))
-
-
-def fit_trees(counts: DataFrame, size: int) -> list[ContextTree]:
-    """The trees of the table ``counts(word, shares)``, one for each of ``size`` shares."""
-    trees = []
-    for tree in range(size):
-        share = F.col("shares")[tree]
-        rows = counts.filter(share > 0).orderBy(share.desc(), "word").limit(CONTEXT_WORDS)
-        trees.append(Contexts([bytes(w) for w in rows.select("word").toPandas()["word"]]))
-    found = stored(counts.select("word", "shares")
-                   .mapInArrow(_followers(trees), "tree int, follower long, n long")
-                   .groupBy("tree", "follower").agg(F.sum("n").alias("n")), "followers")
-    fitted = []
-    for tree, contexts in enumerate(trees):
-        rows = found.filter(F.col("tree") == tree).select("follower", "n").toPandas()
-        key = rows["follower"].to_numpy(np.int64)
-        fitted.append(ContextTree(contexts, key // 256, key % 256, rows["n"].to_numpy(float)))
-    return fitted
-
-
 def scored(docs: DataFrame, learned) -> DataFrame:
     """doc_id, token counts, base_score and score of every document.
 
-    ``learned`` selects the training texts, whose column ``lang`` is used.
+    ``learned`` selects the training texts.
     ``base_score`` is that of single words with one added to each count. Null
     and empty texts have the end sign only.
     """
-    training = docs.filter(learned)
-    langs = training.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(
-        TREES - 1).collect()
-    # The first tree takes the texts of all rarer languages.
-    tree = F.lit(0)
-    for i, row in enumerate(langs):
-        tree = F.when(F.col("lang").eqNullSafe(F.lit(row["lang"])), i + 1).otherwise(tree)
-    held = training.select("text", tree.cast("int").alias("tree")).mapInArrow(
-        _word_counts, "tree int, word binary, n long")
-    shares = [F.sum(F.when(F.col("tree") == i, F.col("n")).otherwise(0))
-              for i in range(len(langs) + 1)]
-    counts = stored(held.groupBy("word").agg(F.sum("n").alias("n"), F.array(*shares).alias(
-        "shares")), "word-counts")
+    held = docs.filter(learned).select("text").mapInArrow(_word_counts, "word binary, n long")
+    counts = stored(held.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     frequent = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
     words = [bytes(w) for w in frequent["word"]]
-    trees = fit_trees(counts, len(langs) + 1)
-    weights = np.array([0.5, *[row["count"] + 0.5 for row in langs]])
-    weights /= weights.sum()
     known = hash_words(words or [END])
     known_counts = frequent["n"].to_numpy(np.int64) if words else np.zeros(1, np.int64)
     order = np.argsort(known)
     texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64(
-        rank_id(F.col("doc_id"), F.col("text")), "text").alias("row"))
+        rank_id(F.col("doc_id"), F.col("text")), "text").alias("row"),
+        F.coalesce(learned, F.lit(False)).alias("learned"))
     rows = stored(texts.mapInArrow(
-        _scores(trees, weights, known[order], known_counts[order]),
-        "doc_id long, row long, n_tokens long, n_known long, base double, score double, "
+        _base_scores(known[order], known_counts[order]),
+        "doc_id long, row long, n_tokens long, n_known long, base double, "
         "others array<long>"), "text-scores")
 
     # Rare words' counts come by a join, one row for each word of a document.
@@ -357,7 +350,8 @@ def scored(docs: DataFrame, learned) -> DataFrame:
             .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain")))
     known_share = F.coalesce("gain", F.lit(0.0)) - F.col("n_tokens") * F.log10(
         F.lit(float(size["n"] + size["v"] + 1)))
-    return rows.join(rare, "row", "left").select(
+    scores = text_scores(texts.select("row", "text", "learned")).dropDuplicates(["row"])
+    return rows.join(rare, "row", "left").join(scores, "row").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(size["n"]).cast("long").alias("train_tokens"),
         (F.col("base") + known_share).alias("base_score"), "score")

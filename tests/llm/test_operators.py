@@ -164,16 +164,27 @@ def test_fingerprints(documents):
 
 
 def test_language_model_is_normalised():
-    words = [b"the", b"then", b"a", b"th"] * 3 + [context_tree.END]
-    contexts = context_tree.Contexts(words)
-    _, byte, recent, length = context_tree.positions(words)
-    tree = context_tree.ContextTree(contexts, contexts.longest(recent, length),
-                                    byte.astype(np.int64), np.ones(len(byte)))
-    for context in range(len(contexts.keys)):
-        logs = tree.log_probability(np.full(256, context), np.arange(256))
+    values, _ = context_tree.followers(["the then a th", "then the end", None] * 3)
+    levels = context_tree.subtree(*np.unique(values, return_counts=True))
+    crown = context_tree.Crown(levels[0].nodes, levels[0].counts, levels[0].mixed)
+    unseen, _ = context_tree.followers(["other thends"])
+    for context in np.unique(np.append(values, unseen) & ~np.uint64(255)):
+        logs = crown.log_probability(context | np.arange(256, dtype=np.uint64), levels)
         assert (10 ** logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_knows_word_order(documents, monkeypatch):
+    monkeypatch.setattr(context_tree, "BLOCK_BYTES", 20_000)
+    order = [f"{c}{d}" for c in "abcdefgh" for d in "xyz"]
+    follow = [" ".join(order[(i + k) % 24] for k in range(60)) for i in range(400)]
+    words = follow[0].split()
+    random.Random(1).shuffle(words)
+    docs = documents([*((i, t, "a") for i, t in enumerate(follow)), (900, " ".join(words), "a")])
+    scores = {r["doc_id"]: r["score"] for r in context_tree.scored(
+        docs, (F.col("doc_id") > 0) & (F.col("doc_id") < 900)).collect()}
+    assert len(scores) == 401 and scores[900] < scores[0] - 20
+
+
 def test_language_model_base_scores(documents):
     rows = [(i, " ".join(f"w{(i * k) % 17}" for k in range(i % 13)), "a") for i in range(60)]
     counts = Counter(w for i, t, _ in rows if i % 2 for w in [*t.split(), "END"])
