@@ -111,11 +111,6 @@ class DocumentScorer:
             for row, words in enumerate(lists):
                 if words:
                     codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-                    scores = self.scores[codes]
-                    if len(words) > 64:
-                        high = scores >= np.partition(scores, -64)[-64]
-                        if high.sum() <= 256:
-                            codes = codes[high]
                     top = np.sort(self.scores[np.unique(codes)])[::-1][:TOP_WORDS]
                     out[i + row, :len(top)] = np.maximum(top, NOTHING)
         return out

@@ -227,6 +227,16 @@ def test_classifiers_on_held_out_documents(spark, data_dir, operator, label):
     assert right > 0.85 and found["score"].between(0, 1).all()
 
 
+def test_repeats_do_not_hide_other_high_scores():
+    class Lengths:
+        def score_words(self, words):
+            return np.array([len(w) for w in words], np.float32)
+
+    text = "aaaa " * 100 + "bbb cc d"
+    found = toxicity.DocumentScorer(Lengths()).features([text, "aaaa bbb cc d"])
+    assert found[0].tolist() == found[1].tolist() == [4, 3, 2]
+
+
 def test_odd_and_empty_tables(odd_documents):
     learned = F.col("doc_id") != 4
     runs = [lambda d: outlier_rules.judged(d), lambda d: context_tree.scored(d, learned),
