@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from linecraft.llm.common import stored
+from linecraft.operators.joins import broadcast_if_small
 from linecraft.operators.order import global_row_number
 
 FANOUT = 2
@@ -148,7 +149,7 @@ def with_proofs(rows: DataFrame, group: list[str], order: list[str], node: str,
     sizes = table.groupBy("_group").agg(F.min("_pos").alias("_first"), F.count("*").alias("_size"))
     sizes = sizes.withColumn("_levels", _levels(F.col("_size"), fanout))
     inner = F.least(F.col("_levels"), F.lit(block_levels))
-    leaves = table.join(sizes, "_group").select(
+    leaves = table.join(broadcast_if_small(sizes), "_group").select(
         "_group", "_node", "_row", (F.col("_pos") - F.col("_first")).alias("_index"),
         inner.alias("_inner"), (F.col("_levels") - inner).alias("_rounds"))
     leaves = leaves.withColumn("_block", F.floor(F.col("_index") / fanout ** block_levels))
@@ -180,5 +181,5 @@ def manifest(rows: DataFrame, group: str = "lang", order: str = "doc_id",
     subroots = inner.select(group, "subroot").distinct().withColumn("_all", F.lit(0))
     outer = with_proofs(subroots, ["_all"], [group], "subroot").select(
         F.col(group).alias("_of"), "root", F.col("proof").alias("_upper"))
-    return inner.join(outer, inner[group].eqNullSafe(outer["_of"])).withColumn(
+    return inner.join(broadcast_if_small(outer), inner[group].eqNullSafe(outer["_of"])).withColumn(
         "proof", F.concat("proof", "_upper")).drop("_of", "_upper")
