@@ -76,6 +76,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def refuse_existing(spark: SparkSession, *folders: str) -> None:
+    """Fail if any of the output ``folders`` exists, before any work is done."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = hadoop(folder)
+        if path.getFileSystem(settings).exists(path):
+            raise FileExistsError(f"output folder {folder} already exists")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -9,8 +9,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("text_files", "text_lines", "record_lines", "number_lines", "documents", "events",
-          "orders", "customer", "lineitem")
+TABLES = ("text_files", "text_lines", "record_lines", "number_lines", "record_feed", "documents", "events",
+          "orders", "customer", "lineitem", "benchmark")
 
 
 def normalize(value):

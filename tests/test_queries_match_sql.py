@@ -44,6 +44,7 @@ CASES = [
     (records.dedup_lines, records_sql.DEDUP_LINES_SQL),
     (records.dedup_lines_numbered, records_sql.DEDUP_LINES_NUMBERED_SQL),
     (records.dedup_lines_with_sources, records_sql.DEDUP_LINES_WITH_SOURCES_SQL),
+    (records.reconcile_feed, records_sql.RECONCILE_FEED_SQL),
     (records.line_occurrences, records_sql.LINE_OCCURRENCES_SQL),
     (numbers.parse_integers_drop, numbers_sql.PARSE_INTEGERS_DROP_SQL),
     (numbers.number_rejects, numbers_sql.NUMBER_REJECTS_SQL),
