@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linecraft.llm.common import rank_id, read_documents
+from linecraft.llm.common import rank_id, read_documents, whole_row
 
 PARAGRAPH_END = r"\n+|(?<=[.!?;:,])\s+"
 COUNTER_BITS = 20
@@ -119,21 +119,24 @@ def with_next(docs: DataFrame, order: str, carried: list[str]) -> DataFrame:
     def literal(values):
         return F.array(*[F.lit(v).cast("long") for v in values])
 
+    row = whole_row(docs)
     coarse = F.size(F.filter(literal(bounds[::step]), lambda b: b <= key)) - 1
-    fine = F.size(F.filter(F.slice(literal(bounds), F.col("_coarse") * step + 1, F.lit(step)),
-                           lambda b: b <= key)) - 1
-    before = F.when(F.col("_block") == 0, len(bounds) - 1).otherwise(F.col("_block") - 1)
-    own = F.struct(F.col("_block").alias("block"), F.lit(False).alias("ghost"))
-    ghost = F.struct(before.alias("block"), F.lit(True).alias("ghost"))
-    begins = F.element_at(literal(bounds), F.col("_block") + 1) == key
-    rows = (docs.withColumn("_coarse", coarse)
-            .withColumn("_block", F.col("_coarse") * step + fine)
-            .withColumn("_at", F.explode(F.when(begins, F.array(own, ghost))
-                                         .otherwise(F.array(own)))))
-    follow = Window.partitionBy("_at.block").orderBy("_at.ghost", order, *carried)
-    for name in carried:
-        rows = rows.withColumn(f"next_{name}", F.lead(name).over(follow))
-    return rows.filter(~F.col("_at.ghost")).drop("_coarse", "_block", "_at")
+    fine = F.size(F.filter(F.slice(literal(bounds), F.col("coarse") * step + 1, F.lit(step)),
+                           lambda b: b <= F.col(f"row.`{order}`"))) - 1
+    before = F.when(F.col("own") == 0, len(bounds) - 1).otherwise(F.col("own") - 1)
+    begins = F.element_at(literal(bounds), F.col("own") + 1) == F.col(f"row.`{order}`")
+    places = F.array(F.struct(F.col("own").alias("block"), F.lit(False).alias("ghost")),
+                     F.struct(before.alias("block"), F.lit(True).alias("ghost")))
+    rows = (docs.select(row.alias("row"), coarse.alias("coarse"))
+            .select("row", (F.col("coarse") * step + fine).alias("own"))
+            .select("row", F.inline(F.when(begins, places).otherwise(F.slice(places, 1, 1)))))
+    # One window gives all following values, so rows are shuffled and sorted once.
+    values = [F.col(f"row.`{name}`") for name in carried]
+    follow = Window.partitionBy("block").orderBy("ghost", F.col(f"row.`{order}`"), *values)
+    following = F.lead(F.struct(*values)).over(follow)
+    rows = rows.select("row", "ghost", following.alias("following")).where(~F.col("ghost"))
+    return rows.select("row.*", *[F.col("following").getField(name).alias(f"next_{name}")
+                                  for name in carried])
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
