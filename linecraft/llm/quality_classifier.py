@@ -28,7 +28,9 @@ WINDOW = 2
 HIDDEN = 32
 EPOCHS = 60
 # A word needs this many occurrences in the training texts to be a unit.
-MIN_COUNT, MAX_UNITS = 30, 20_000
+MIN_COUNT = 30
+# Longer runs of characters are read as several words of this length.
+WORD_LENGTH = 24
 THRESHOLD = 0.7
 MAX_REMEMBERED = 400_000
 REPEAT, UNKNOWN, EDGE = "<repeat>", "<unknown>", "<edge>"
@@ -50,7 +52,15 @@ SIGNS = _Signs()
 
 def shape(word: str) -> str:
     """A word's form: signs for letters and digits, runs of a sign written twice."""
-    return "~" + RUN.sub(r"\1\1", word[:24].translate(SIGNS))
+    return "~" + RUN.sub(r"\1\1", word.translate(SIGNS))
+
+
+def words_of(text: str | None) -> list[str]:
+    """The words of a whole text, long ones in parts: some scripts put no spaces between words."""
+    words = text.split() if text else []
+    if words and len(max(words, key=len)) > WORD_LENGTH:
+        return [w[i:i + WORD_LENGTH] for w in words for i in range(0, len(w), WORD_LENGTH)]
+    return words
 
 
 def index_vectors(units: list[str]) -> np.ndarray:
@@ -81,7 +91,7 @@ class DocumentPooler:
 
     def codes(self, text: str | None) -> np.ndarray:
         """The unit of every word of a text, in order."""
-        words = text.split() if text else []
+        words = words_of(text)
         new = list({w: None for w in words if w not in self.known})
         if new:
             unknown = self.units[UNKNOWN]
@@ -112,7 +122,7 @@ def unit_vectors(texts: list[str | None]) -> tuple[dict[str, int], np.ndarray]:
     """The units of the training texts and their random-indexing vectors."""
     counts: dict[str, int] = {}
     for text in texts:
-        for word in text.split() if text else ():
+        for word in words_of(text):
             counts[word] = counts.get(word, 0) + 1
     shapes: dict[str, int] = {}
     for word, n in counts.items():
@@ -122,7 +132,7 @@ def unit_vectors(texts: list[str | None]) -> tuple[dict[str, int], np.ndarray]:
     words = sorted((w for w, n in counts.items() if n >= MIN_COUNT), key=lambda w: (-counts[w], w))
     forms = sorted((s for s, n in shapes.items() if n >= MIN_COUNT), key=lambda s: (-shapes[s], s))
     units = {u: i for i, u in enumerate(
-        dict.fromkeys([REPEAT, UNKNOWN, EDGE, *forms[:MAX_UNITS], *words[:MAX_UNITS]]))}
+        dict.fromkeys([REPEAT, UNKNOWN, EDGE, *forms, *words]))}
     index = index_vectors(list(units))
     index[units[EDGE]] = 0
     pooler, edge = DocumentPooler(units, index), np.full(WINDOW, units[EDGE])

@@ -39,6 +39,8 @@ NOTHING = -3.0
 SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 MARKS = re.compile(r"[\W_]+")
 MAX_REMEMBERED = 400_000
+# Rows and words that are worked on at once, which bounds the memory of training.
+BLOCK_ROWS, BLOCK_WORDS = 2000, 5000
 
 
 def words_of(text: str | None) -> list[str]:
@@ -82,8 +84,8 @@ class ToxicityModel:
     def score_words(self, words: list[str]) -> np.ndarray:
         """The machine's decision value for each word."""
         out = np.zeros(len(words), np.float32)
-        for i in range(0, len(words), 20_000):
-            part = words[i:i + 20_000]
+        for i in range(0, len(words), BLOCK_WORDS):
+            part = words[i:i + BLOCK_WORDS]
             owner, feature, weight = subsequences(part)
             out[i:i + len(part)] = np.bincount(
                 owner, weight * self.weights[feature], len(part)) + self.bias
@@ -126,12 +128,16 @@ def _logistic(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 def _newton(x: np.ndarray, step, ridge: float, rounds: int) -> np.ndarray:
     """Minimise a convex loss of x @ w; ``step`` gives its first and second derivatives."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(rounds):
-        first, second = step(x @ w)
-        hessian = (x * second[:, None]).T @ x + ridge * np.eye(len(w))
-        w = w - np.linalg.solve(hessian, x.T @ first + ridge * w)
+        first, second = step(x @ w[:-1] + w[-1])
+        slope, hessian = ridge * w, ridge * np.eye(len(w))
+        for i in range(0, len(x), BLOCK_ROWS):
+            rows = slice(i, i + BLOCK_ROWS)
+            part = np.column_stack([x[rows], np.ones(len(x[rows]))]).astype(np.float64)
+            slope += part.T @ first[rows]
+            hessian += (part * second[rows, None]).T @ part
+        w = w - np.linalg.solve(hessian, slope)
     return w
 
 
@@ -146,18 +152,20 @@ def fit_machine(positive: list[str], negative: list[str]) -> tuple[np.ndarray, f
 
     def kernel(words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(landmarks)))
-        for i in range(0, len(words), 500):
-            owner, feature, weight = subsequences(words[i:i + 500])
-            order = np.argsort(owner, kind="stable")
-            begins = np.flatnonzero(np.diff(owner[order], prepend=-1))
-            out[i + owner[order][begins]] = np.add.reduceat(
-                table[feature[order]] * weight[order, None], begins)
+        owner, feature, weight = subsequences(words)
+        order = np.argsort(owner, kind="stable")
+        begins = np.flatnonzero(np.diff(owner[order], prepend=-1))
+        out[owner[order][begins]] = np.add.reduceat(
+            table[feature[order]] * weight[order, None], begins)
         return out
 
     values, vectors = np.linalg.eigh(kernel(landmarks))
     good = values > 1e-6 * values.max()
     nystrom = vectors[:, good] / np.sqrt(values[good])
-    x = kernel(positive + negative) @ nystrom
+    words = positive + negative
+    x = np.empty((len(words), nystrom.shape[1]), np.float32)
+    for i in range(0, len(words), LANDMARKS):
+        x[i:i + LANDMARKS] = kernel(words[i:i + LANDMARKS]) @ nystrom
     y = np.repeat([1.0, -1.0], [len(positive), len(negative)])
     cost = np.repeat([0.5 / len(positive), 0.5 / len(negative)], [len(positive), len(negative)])
 
@@ -166,7 +174,7 @@ def fit_machine(positive: list[str], negative: list[str]) -> tuple[np.ndarray, f
         return -2 * cost * y * slack, 2 * cost * (slack > 0)
 
     w = _newton(x, squared_hinge, ridge=1e-3, rounds=12)
-    return (table @ (nystrom @ w[:-1])).astype(np.float32), float(w[-1])
+    return table @ (nystrom @ w[:-1]).astype(np.float32), float(w[-1])
 
 
 def train(texts: list[str | None], labels: np.ndarray, rounds: int = 3) -> ToxicityModel:
@@ -180,8 +188,11 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 3) -> Toxic
         share = (labels.sum() + 0.5) / (len(labels) + 1)
         constant = np.append(np.zeros(TOP_WORDS), np.log(share / (1 - share)))
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), 0.0, constant)
-    documents = [list(dict.fromkeys(words_of(t))) for t in texts]
-    fitted = [(words, y) for words, y, k in zip(documents, labels, kept) if words and not k]
+    # Documents share the strings of equal words.
+    same: dict[str, str] = {}
+    documents = ((dict.fromkeys(words_of(t)), y) for t, y, k in zip(texts, labels, kept) if not k)
+    fitted = [([same.setdefault(w, w) for w in words], y) for words, y in documents if words]
+    del same
     # At first a subsequence weighs as much as its share of toxic documents exceeds the rest's.
     seen = np.ones((2, 1 << FEATURE_BITS))
     for words, y in fitted:
@@ -202,7 +213,7 @@ def train(texts: list[str | None], labels: np.ndarray, rounds: int = 3) -> Toxic
         if not ranked:
             break
         model.weights, model.bias = fit_machine(
-            [w for w in ranked for _ in range(min(positive[w], 5))][:8000], others[:16_000])
+            [w for w in ranked for _ in range(min(positive[w], 5))], others)
     x = DocumentScorer(model).features([t for t, k in zip(texts, kept) if k])
     y = labels[kept]
 
