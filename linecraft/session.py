@@ -76,13 +76,23 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def _stored(spark: SparkSession, folder: str):
+    """A folder as a Hadoop path, and the file system that it is on."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a storage folder; none if it does not exist."""
+    path, store = _stored(spark, folder)
+    return [f.getPath().getName() for f in store.listStatus(path)] if store.exists(path) else []
+
+
 def refuse_existing(spark: SparkSession, *folders: str) -> None:
     """Fail if any of the output ``folders`` exists, before any work is done."""
-    hadoop = spark._jvm.org.apache.hadoop.fs.Path
-    settings = spark.sparkContext._jsc.hadoopConfiguration()
     for folder in folders:
-        path = hadoop(folder)
-        if path.getFileSystem(settings).exists(path):
+        path, store = _stored(spark, folder)
+        if store.exists(path):
             raise FileExistsError(f"output folder {folder} already exists")
 
 

@@ -12,6 +12,10 @@ nothing.
 * Append-only outputs use the Parquet file sink, whose commit log makes
   each micro-batch's files visible exactly once.
 
+A job is two streams: the first passes on the rows of catalogued files (see
+``line_stream``) and, after each of its micro-batches, lets the second, which
+computes the job, take them in.
+
 Each job function runs the stream until the files present at its start
 are processed (``availableNow``) and returns the resulting table;
 ``start_stream`` starts the same query with a processing-time trigger and
@@ -25,40 +29,53 @@ from pyspark.sql import functions as F
 
 from linecraft.functions.parse import is_blank, record_fields
 from linecraft.operators.aggregate import tokenize
-from linecraft.session import fresh_folder, table_path
-from linecraft.sources.tables import LINE_TABLE_OF_SET
-from linecraft.streaming.line_stream import read_catalog_rows, read_line_rows, stream_lines
+from linecraft.session import entries, fresh_folder, table_path
+from linecraft.sources.tables import LINE_TABLE_OF_SET, LINE_TABLE_SCHEMA
+from linecraft.streaming.line_stream import (pass_on_rows, read_known_rows, read_line_rows,
+                                             stream_lines)
 
 
-def _start(writer, checkpoint: str, path: str | None = None,
-           processing_time: str | None = None):
-    """Start a configured stream writer and return its StreamingQuery.
+def _feed(spark: SparkSession, job, tables_dir: str, state_dir: str, input_set: str,
+          source: str | None, max_files_per_trigger: int | None,
+          processing_time: str | None = None):
+    """Start the stream that passes rows on to ``job``; returns its StreamingQuery.
 
-    Without ``processing_time`` the query processes the input present at its
-    start and stops (``availableNow``); with it, it keeps running and starts
-    a micro-batch at that interval.
+    ``job`` takes the lines and returns a configured stream writer and its
+    output path. Without ``processing_time`` the query processes the input
+    present at its start and stops (``availableNow``); with it, it keeps running
+    and starts a micro-batch at that interval.
     """
-    writer = writer.option("checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(path) if path else writer.start()
-
-
-def _run(writer, checkpoint: str, path: str | None = None) -> None:
-    """Process what is available now, then stop."""
-    query = _start(writer, checkpoint, path)
-    query.awaitTermination()
-    query.stop()
-
+    catalog, known = table_path(tables_dir, "text_files"), f"{state_dir}/known"
+    waiting = f"{state_dir}/waiting"
+
+    def take_in() -> None:
+        writer, path = job(stream_lines(read_known_rows(spark, known)))
+        writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(
+            availableNow=True)
+        (writer.start(path) if path else writer.start()).awaitTermination()
+
+    def pass_on(rows: DataFrame, batch_id: int) -> None:
+        left = f"{waiting}/{batch_id - 1}"
+        if str(batch_id - 1) in entries(spark, waiting):
+            rows = rows.unionByName(rows.sparkSession.read.schema(LINE_TABLE_SCHEMA).parquet(left))
+        pass_on_rows(rows, catalog, input_set, known, f"{waiting}/{batch_id}")
+        take_in()
 
-def _lines(spark: SparkSession, tables_dir: str, input_set: str, source: str | None,
-           max_files_per_trigger: int | None) -> DataFrame:
     source = source or table_path(tables_dir, LINE_TABLE_OF_SET[input_set])
-    rows = read_line_rows(spark, source, max_files_per_trigger)
-    return stream_lines(rows, read_catalog_rows(spark, table_path(tables_dir, "text_files")),
-                        input_set)
+    writer = read_line_rows(spark, source, max_files_per_trigger).writeStream.foreachBatch(
+        pass_on).option("checkpointLocation", f"{state_dir}/landed")
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    # Files may have been catalogued since, without any new line.
+    last = max((int(name) for name in entries(spark, waiting) if name.isdigit()), default=None)
+    if last is not None:
+        rows = spark.read.schema(LINE_TABLE_SCHEMA).parquet(f"{waiting}/{last}")
+        if not rows.join(spark.read.parquet(catalog), "file_id", "left_semi").isEmpty():
+            pass_on_rows(rows, catalog, input_set, known, f"{waiting}/again")
+            take_in()
+    return query
 
 
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> None:
@@ -70,8 +87,8 @@ def _read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(table)
 
 
-def _word_count_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
-    words = tokenize(_lines(spark, tables_dir, "corpus", source, max_files_per_trigger))
+def _word_count_writer(lines: DataFrame, state_dir: str):
+    words = tokenize(lines)
     counts_table = f"{state_dir}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -89,8 +106,7 @@ def streaming_word_count(spark: SparkSession, tables_dir: str, state_dir: str |
     ``<state>/counts``; the current table is their sum over all batches.
     """
     state_dir = state_dir or fresh_folder(spark, "streaming-word-count")
-    _run(*_with_checkpoint(_word_count_writer(spark, tables_dir, state_dir, source,
-                                              max_files_per_trigger), state_dir))
+    _run(spark, "streaming_word_count", tables_dir, state_dir, source, max_files_per_trigger)
     return latest_word_counts(spark, f"{state_dir}/counts")
 
 
@@ -100,8 +116,7 @@ def latest_word_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     return per_batch.groupBy("word").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _dedup_lines_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
-    lines = _lines(spark, tables_dir, "records", source, max_files_per_trigger)
+def _dedup_lines_writer(lines: DataFrame, state_dir: str):
     distinct = lines.select("line").dropDuplicates(["line"])
     return distinct.writeStream.outputMode("append").format("parquet"), f"{state_dir}/lines"
 
@@ -115,8 +130,7 @@ def streaming_dedup_lines(spark: SparkSession, tables_dir: str, state_dir: str |
     Parquet file sink at ``<state>/lines``.
     """
     state_dir = state_dir or fresh_folder(spark, "streaming-dedup-lines")
-    _run(*_with_checkpoint(_dedup_lines_writer(spark, tables_dir, state_dir, source,
-                                               max_files_per_trigger), state_dir))
+    _run(spark, "streaming_dedup_lines", tables_dir, state_dir, source, max_files_per_trigger)
     return spark.read.schema("line string").parquet(f"{state_dir}/lines")
 
 
@@ -124,10 +138,9 @@ def _parsed_records(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_rec", record_fields(F.col("line")))
 
 
-def _record_day_counts_writer(spark, tables_dir, state_dir, source, max_files_per_trigger):
+def _record_day_counts_writer(lines: DataFrame, state_dir: str):
     counts_table, quarantine = f"{state_dir}/day_counts", f"{state_dir}/quarantine"
-    parsed = _parsed_records(_lines(spark, tables_dir, "records", source,
-                                    max_files_per_trigger))
+    parsed = _parsed_records(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -151,8 +164,7 @@ def streaming_record_day_counts(spark: SparkSession, tables_dir: str,
     the totals are the sums over all batches.
     """
     state_dir = state_dir or fresh_folder(spark, "streaming-record-day-counts")
-    _run(*_with_checkpoint(_record_day_counts_writer(spark, tables_dir, state_dir, source,
-                                                     max_files_per_trigger), state_dir))
+    _run(spark, "streaming_record_day_counts", tables_dir, state_dir, source, max_files_per_trigger)
     return total_day_counts(spark, f"{state_dir}/day_counts")
 
 
@@ -168,10 +180,8 @@ def quarantined_records(spark: SparkSession, state_dir: str) -> DataFrame:
                          "file_id bigint, byte_offset bigint, line string")
 
 
-def _closed_day_counts_writer(spark, tables_dir, state_dir, source, max_files_per_trigger,
-                              allowed_lateness: str = "1 day"):
-    parsed = _parsed_records(_lines(spark, tables_dir, "records", source,
-                                    max_files_per_trigger))
+def _closed_day_counts_writer(lines: DataFrame, state_dir: str, allowed_lateness: str = "1 day"):
+    parsed = _parsed_records(lines)
     events = parsed.where(F.col("_rec").isNotNull()).select(
         F.timestamp_seconds(F.unix_date("_rec.day") * F.lit(86_400).cast("bigint"))
         .alias("event_time"))
@@ -198,35 +208,35 @@ def windowed_record_counts_watermark(spark: SparkSession, tables_dir: str,
     input is processed stay in the checkpointed state and are not returned.
     """
     state_dir = state_dir or fresh_folder(spark, "windowed-record-counts")
-    writer = _closed_day_counts_writer(spark, tables_dir, state_dir, source,
-                                       max_files_per_trigger, allowed_lateness)
-    _run(*_with_checkpoint(writer, state_dir))
+    _run(spark, "windowed_record_counts_watermark", tables_dir, state_dir, source,
+         max_files_per_trigger, allowed_lateness=allowed_lateness)
     return spark.read.schema("day date, n bigint").parquet(f"{state_dir}/closed_days")
 
 
-def _with_checkpoint(writer_and_path, state_dir: str):
-    writer, path = writer_and_path
-    return writer, f"{state_dir}/checkpoint", path
-
-
-# Writer builders of the streaming jobs, by job name.
+# The input set and the writer builder of each streaming job.
 WRITERS = {
-    "streaming_word_count": _word_count_writer,
-    "streaming_dedup_lines": _dedup_lines_writer,
-    "streaming_record_day_counts": _record_day_counts_writer,
-    "windowed_record_counts_watermark": _closed_day_counts_writer,
+    "streaming_word_count": ("corpus", _word_count_writer),
+    "streaming_dedup_lines": ("records", _dedup_lines_writer),
+    "streaming_record_day_counts": ("records", _record_day_counts_writer),
+    "windowed_record_counts_watermark": ("records", _closed_day_counts_writer),
 }
 
 
+def _run(spark: SparkSession, job: str, tables_dir: str, state_dir: str, source: str | None,
+         max_files_per_trigger: int | None, processing_time: str | None = None, **options):
+    input_set, writer = WRITERS[job]
+    return _feed(spark, lambda lines: writer(lines, state_dir, **options), tables_dir, state_dir,
+                 input_set, source, max_files_per_trigger, processing_time)
+
+
 def start_stream(spark: SparkSession, job: str, tables_dir: str, state_dir: str,
                  processing_time: str = "1 minute", source: str | None = None,
                  max_files_per_trigger: int | None = None):
     """Start a streaming job that keeps running; returns its StreamingQuery.
 
-    ``state_dir`` holds the checkpoint and outputs; stopping the query and
+    ``state_dir`` holds the checkpoints and outputs; stopping the query and
     starting it again with the same folder resumes where it stopped. The
     job's tables are read with the same functions as above, for example
     ``latest_word_counts(spark, state_dir + "/counts")``.
     """
-    writer, path = WRITERS[job](spark, tables_dir, state_dir, source, max_files_per_trigger)
-    return _start(writer, f"{state_dir}/checkpoint", path, processing_time)
+    return _run(spark, job, tables_dir, state_dir, source, max_files_per_trigger, processing_time)

@@ -82,6 +82,12 @@ def test_query_matches_sql(spark, data_dir, folder, query, sql):
     assert_same(query(spark, tables_dir), tables_dir, sql)
 
 
+def test_parsing_records_sets_invalid_lines_aside(spark, data_dir, tmp_path):
+    tables_dir, rejects = os.path.join(data_dir, "odd"), str(tmp_path / "rejects")
+    records.parse_records(spark, tables_dir, rejects)
+    assert_same(spark.read.parquet(rejects), tables_dir, records_sql.RECORD_REJECTS_SQL)
+
+
 @pytest.mark.parametrize("zone", ["Europe/Berlin", "America/New_York"])
 def test_late_files_do_not_depend_on_the_time_zone(spark, data_dir, zone):
     tables_dir = os.path.join(data_dir, "odd")

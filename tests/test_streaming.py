@@ -153,12 +153,23 @@ def test_started_stream_reaches_the_same_counts(spark, data_dir, tmp_path):
                 jobs_sql.STREAMING_WORD_COUNT_SQL)
 
 
-def test_stream_follows_a_growing_catalog(spark, tmp_path):
-    """Files catalogued after the start, before or after their lines, count once."""
+@pytest.mark.parametrize("replaced", [False, True])
+def test_stream_follows_a_changing_catalog(spark, tmp_path, replaced):
+    """Files catalogued after the start, before or after their lines, count once,
+    whether the catalog is a folder that grows or one file that is replaced."""
     state, landing = str(tmp_path / "state"), tmp_path / "landing"
     catalog = tmp_path / "text_files.parquet"
     os.makedirs(landing)
-    os.makedirs(catalog)
+    listed = []
+    if not replaced:
+        os.makedirs(catalog)
+
+    def list_files(name, rows):
+        listed.extend(rows)
+        if replaced:
+            pq.write_table(pa.Table.from_pylist(listed), str(catalog))
+        else:
+            add(catalog, name, rows)
 
     def add(folder, name, rows):
         pq.write_table(pa.Table.from_pylist(rows), str(folder / f"{name}.parquet"))
@@ -174,11 +185,13 @@ def test_stream_follows_a_growing_catalog(spark, tmp_path):
                                           source=str(landing)).collect()
         return {r["word"]: r["n"] for r in found}
 
-    add(catalog, "a", [catalogued(1)])
+    list_files("a", [catalogued(1)])
     add(landing, "a", [{"file_id": 1, "byte_offset": 0, "line": "x y"},
                        {"file_id": 2, "byte_offset": 0, "line": "x early"}])
     assert counts() == {"x": 1, "y": 1}
-    add(catalog, "b", [catalogued(2), catalogued(3)])
+    list_files("b", [catalogued(2)])
+    assert counts() == {"x": 2, "y": 1, "early": 1}
+    list_files("c", [catalogued(3)])
     add(landing, "b", [{"file_id": 3, "byte_offset": 0, "line": "x late"}])
     assert counts() == {"x": 3, "y": 1, "early": 1, "late": 1}
     assert counts() == {"x": 3, "y": 1, "early": 1, "late": 1}
