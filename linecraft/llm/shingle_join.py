@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from linecraft.llm.common import (hash_words, rank_id, read_documents, stored, text_bytes,
                                   whole_row)
 from linecraft.llm.components import connected_components
+from linecraft.operators.joins import broadcast_if_small
 
 PARTS, SPARE = 3, 1
 # Groups of partitions that each set is signed by in a band.
@@ -39,7 +40,7 @@ GROUPS = 36
 BAND_WIDTH = 2
 BLOCK = 1024
 MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-NODE_FIELDS = "rank long, n_shingles long, node long"
+NODE_FIELDS = "rank long, mark long, n_shingles long, node long"
 FIRST_NULL_RANK = 1 << 62
 
 
@@ -135,26 +136,27 @@ class Signatures:
 
 
 def _hashed_sets(batches: Iterator[pa.RecordBatch], words: int):
-    """Slices of the batches' documents: ranks, shingle sets, and a hash of each set."""
+    """Slices of the batches' documents with their shingle sets and a hash of each set."""
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
             part = batch.slice(start, 1000)
-            ranks = part.column(0).to_numpy()
-            sets = [shingles(t, words) for t in part.column(1).to_pylist()]
+            ranks = part.column("rank").to_numpy()
+            sets = [shingles(t, words) for t in part.column("text").to_pylist()]
             nodes = np.array([_mix(s).sum(dtype=np.uint64) for s in sets], np.uint64)
             # An empty set is a node of its own, since it is linked with nothing.
             full = np.array([len(s) > 0 for s in sets])
             nodes = np.where(full, nodes, _mix(ranks.astype(np.uint64) * MIX_A))
-            yield ranks, sets, nodes.view(np.int64)
+            yield part, sets, nodes.view(np.int64)
 
 
 def _describe(words: int):
     """Per document its number of shingles and a hash of its set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ranks, sets, nodes in _hashed_sets(batches, words):
+        for part, sets, nodes in _hashed_sets(batches, words):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ranks), pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)],
-                names=["rank", "n_shingles", "node"])
+                [part.column("rank"), part.column("mark"),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array(nodes)],
+                names=["rank", "mark", "n_shingles", "node"])
     return run
 
 
@@ -253,13 +255,14 @@ def _by_size(members: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: rank, n_shingles, component.
+    """One row per row of ``docs``: rank, mark, n_shingles, component, component_mark.
 
     ``component`` is the smallest rank (see ``rank_id``) that similar documents
     lead to, the document itself included. Null texts and texts without words
-    are linked with nothing. Rows that share a doc_id and a text are alike.
+    are linked with nothing. Rows are told apart by rank and by ``mark``, a hash
+    of the text, so rows of one doc_id may hold different texts.
     """
-    texts = docs.select(rank_id(F.col("doc_id"), F.col("text")).alias("rank"), "text")
+    texts = _ranked_texts(docs).select("rank", "mark", "text")
     described = stored(texts.mapInArrow(_describe(words), NODE_FIELDS), "shingle-sets")
     # The signatures are the bulk of the data: they are made from the texts
     # again rather than stored, and shuffled once.
@@ -269,36 +272,53 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     cells = stored(cells.withColumnRenamed("component", "cell"), "cells")
 
     classes = described.groupBy("node").agg(
-        F.min("rank").alias("rank"), F.first("n_shingles").alias("n_shingles"))
+        F.min(F.struct("rank", "mark")).alias("first"), F.first("n_shingles").alias("n_shingles"))
     members = _by_size(classes.join(cells, "node"), percent)
     sizes = members.groupBy("cell", "slice").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = members.join(sizes, ["cell", "slice"]).select(
-        "rank", "node", "cell", "slice", "blocks",
+        "first.*", "node", "cell", "slice", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("own"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    members = stored(members.select("rank", "node", F.xxhash64(
+    members = stored(members.select("rank", "mark", "node", F.xxhash64(
         "cell", "slice", F.least("own", "other"), F.greatest("own", "other")).alias("block")),
         "cell-members")
-    links = (texts.join(members, "rank")
+    # Few texts are in a cell; sending the list of them out leaves the others in place.
+    links = (texts.join(broadcast_if_small(members), ["rank", "mark"])
              .select("block", "node", "text").repartition("block").sortWithinPartitions("block")
              .mapInArrow(_compare(words, percent), "a long, b long"))
     linked = connected_components(links)
 
-    smallest = classes.join(linked, "node").groupBy("component").agg(F.min("rank").alias("first"))
-    named = stored(linked.join(smallest, "component").select("node", "first"), "components")
-    return (described.join(classes.select("node", F.col("rank").alias("own")), "node")
-            .join(named, "node", "left")
-            .select("rank", "n_shingles", F.coalesce("first", "own").alias("component")))
+    smallest = classes.join(linked, "node").groupBy("component").agg(F.min("first").alias("lead"))
+    named = stored(linked.join(smallest, "component").select("node", "lead"), "components")
+    lead = F.coalesce("lead", "first")
+    return (described.join(classes.select("node", "first"), "node").join(named, "node", "left")
+            .select("rank", "mark", "n_shingles", lead["rank"].alias("component"),
+                    lead["mark"].alias("component_mark")))
+
+
+def _ranked_texts(docs: DataFrame) -> DataFrame:
+    """The text of each row with its rank and mark, and the whole row as ``doc``."""
+    return docs.select(rank_id(F.col("doc_id"), F.col("text")).alias("rank"),
+                       F.xxhash64("text").alias("mark"), "text", whole_row(docs).alias("doc"))
 
 
 def one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The input without near duplicates: the document of the smallest id of each group."""
-    kept = similar_documents(docs, words, percent).filter("rank = component").select("rank").distinct()
-    ranked = docs.select(whole_row(docs).alias("doc"),
-                         rank_id(F.col("doc_id"), F.col("text")).alias("rank"))
-    return ranked.join(stored(kept, "kept-documents"), "rank").dropDuplicates(
-        ["rank"]).select("doc.*")
+    """The input without near duplicates: the document of the smallest id of each group.
+
+    Of rows with equal id and text one stays. Null texts and texts without words
+    are no duplicates of others. All columns are kept.
+    """
+    key = ["rank", "mark"]
+    found = stored(similar_documents(docs, words, percent), "similar-documents")
+    others = found.where("rank <> component or mark <> component_mark").select(*key).distinct()
+    kept = _ranked_texts(docs).join(broadcast_if_small(others), key, "left_anti")
+    repeated = found.groupBy(*key).count().where("count > 1").select(*key)
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        kept = kept.join(repeated, key, "left_anti").unionByName(
+            kept.join(repeated, key, "left_semi").dropDuplicates(key))
+    return kept.select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
