@@ -14,6 +14,7 @@ import json
 import os
 import re
 from functools import lru_cache
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,14 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class _Numbers(dict):
+    """Numbers strings in the order in which they are first looked up."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class BytePairs:
     """A vocabulary with its merges; encodes and decodes lists of texts."""
 
@@ -73,30 +82,50 @@ class BytePairs:
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks = keys[order], order
         self.merged = np.array([vocab[a + b] for a, b in merges])
+        # Ranks of all pairs of bytes; number 256 is no byte.
+        every = np.append(self.byte_id, -1)
+        self.byte_ranks = self._ranks(every[:, None], every[None, :])
         self.split_specials = regex.compile(
             "(" + "|".join(map(regex.escape, self.specials)) + ")") if self.specials else None
-        self._forget()
+        self.known = _Numbers()
+        self.starts, self.lengths, self.uses = np.zeros((3, 0), np.int64)
+        self.ids = np.zeros(0, np.int32)
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        """Forget the runs that were met once, or all but the half used most."""
+        kept = np.flatnonzero(self.uses > 1)
+        if len(kept) > MAX_REMEMBERED // 2:
+            order = np.argsort(-self.uses[kept], kind="stable")[:MAX_REMEMBERED // 2]
+            kept = np.sort(kept[order])
+        runs = list(self.known)
+        self.known = _Numbers((runs[i], k) for k, i in enumerate(kept.tolist()))
+        self.ids = self.ids[_ranges(self.starts[kept], self.lengths[kept])]
+        # Uses fade, so that runs of earlier texts make way.
+        self.lengths, self.uses = self.lengths[kept], self.uses[kept] // 2
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def _remember(self, runs: list[str]) -> None:
-        """Encode runs not seen before; equal pieces of them are merged once."""
-        pieces: dict[str, int] = {}
-        codes, ends = [], []
-        for run in runs:
-            codes += [pieces.setdefault(p, len(pieces)) for p in self.pieces(run)]
+        """Encode runs that ``known`` has just numbered; equal pieces are merged once."""
+        # A word of letters, with or without a space before it, is one piece.
+        whole = np.fromiter((r.isalpha() or r[1:].isalpha() and r[0] == " " or r in self.specials
+                             for r in runs), bool, len(runs))
+        words, pieces = list(compress(runs, whole)), _Numbers()
+        codes, ends = [], [0]
+        for run in compress(runs, ~whole):
+            codes += map(pieces.__getitem__, PIECES.findall(run))
             ends.append(len(codes))
-        ids, lengths = self.merge(list(pieces))
-        starts = np.cumsum(lengths) - lengths
-        codes = np.array(codes, np.int64)
-        stops = np.append(0, np.cumsum(lengths[codes]))[[0, *ends]]
-        self.known.update(zip(runs, range(len(self.known), len(self.known) + len(runs))))
-        self.starts = np.append(self.starts, len(self.ids) + stops[:-1])
-        self.lengths = np.append(self.lengths, np.diff(stops))
-        self.ids = np.append(self.ids, ids[_ranges(starts[codes], lengths[codes])])
+        ids, sizes = self.merge(words + list(pieces))
+        begins = np.cumsum(sizes) - sizes
+        codes = np.array(codes, np.int64) + len(words)
+        stops = np.append(0, np.cumsum(sizes[codes]))[ends]
+        held = int(sizes[:len(words)].sum())
+        starts, lengths = np.empty((2, len(runs)), np.int64)
+        starts[whole], lengths[whole] = begins[:len(words)], sizes[:len(words)]
+        starts[~whole], lengths[~whole] = held + stops[:-1], np.diff(stops)
+        self.starts = np.append(self.starts, len(self.ids) + starts)
+        self.lengths = np.append(self.lengths, lengths)
+        self.uses = np.append(self.uses, np.zeros(len(runs), np.int64))
+        self.ids = np.concatenate([self.ids, ids[:held], ids[_ranges(begins[codes], sizes[codes])]])
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of symbols; -1 on a side means no symbol."""
@@ -137,10 +166,12 @@ class BytePairs:
         # A row of symbols has one spare column before and after, for "no symbol".
         wide = size + 2
         ids = np.full((n, wide), -1, np.int32)
-        ids[:, 1:-1] = np.where(place < lengths, self.byte_id[raw].reshape(n, size), -1)
+        symbols = np.full((n, size + 1), 256, np.int16)
+        np.copyto(symbols[:, :-1], raw.reshape(n, size), where=place < lengths)
+        ids[:, 1:-1] = np.append(self.byte_id, -1)[symbols[:, :-1]]
         after = np.tile(np.minimum(np.arange(1, wide + 1, dtype=np.int32), wide - 1), (n, 1))
         before = np.tile(np.maximum(np.arange(-1, wide - 1, dtype=np.int32), 0), (n, 1))
-        rank = self._ranks(ids[:, 1:-1], ids[:, 2:])
+        rank = self.byte_ranks[symbols[:, :-1], symbols[:, 1:]]
         levels = [np.where(rank < NO_PAIR, rank * size + place, NO_PAIR)]
         while levels[-1].shape[1] > 1:
             levels.append(np.minimum(levels[-1][:, ::2], levels[-1][:, 1::2]))
@@ -210,10 +241,10 @@ class BytePairs:
             special = any(s in text for s in self.specials)
             runs += self.pieces(text) if special else RUNS.findall(text)
             ends.append(len(runs))
-        new = list({r: None for r in runs if r not in self.known})
-        if new:
-            self._remember(new)
         codes = np.fromiter(map(self.known.__getitem__, runs), np.int64, len(runs))
+        if len(self.known) > len(self.lengths):
+            self._remember(list(islice(self.known, len(self.lengths), None)))
+        self.uses += np.bincount(codes, minlength=len(self.uses))
         lengths = self.lengths[codes]
         stops = np.append(0, np.cumsum(lengths))
         return self.ids[_ranges(self.starts[codes], lengths)], np.diff(stops[ends])

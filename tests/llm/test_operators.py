@@ -33,6 +33,15 @@ def test_byte_pairs_match_the_library():
     assert bpe.BytePairs(path).decode(ids, counts) == texts
 
 
+def test_byte_pairs_match_the_library_when_runs_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED", 40)
+    path, texts = bpe.default_vocabulary(), odd_texts(200) + ["the cat and the dog"] * 20
+    pairs, library = bpe.BytePairs(path), Tokenizer.from_file(path)
+    for text in texts + texts[::-1]:
+        ids, _ = pairs.encode([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_encoding_odd_rows(odd_documents):
     rows = bpe.token_digests(odd_documents).collect()
     texts = {r["doc_id"]: r for r in rows}
