@@ -32,6 +32,7 @@ def word_shuffles(df):
 @pytest.mark.parametrize("query,shuffles", [
     (corpus.running_count, 0),
     (corpus.term_frequency_by_line, 0),
+    (corpus.word_line_index, 0),
     (corpus.inverted_index, 1),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_positions_are_not_shuffled_by_word(spark, tables, query, shuffles):
