@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from linecraft.plans import corpus
+from linecraft.sources.line_tables import BLOCK_BYTES
 from tests.compare import spark_rows
 
 
@@ -49,3 +50,25 @@ def test_words_are_counted_in_each_line(spark, tables):
                          ids=lambda query: query.__name__)
 def test_files_that_span_blocks_give_the_same_index(spark, tables, query):
     assert spark_rows(query(spark, tables, block_bytes=4)) == spark_rows(query(spark, tables))
+
+
+@pytest.fixture(scope="module")
+def large_files(spark, tmp_path_factory):
+    """Twenty files of almost a block each, and one that spans three blocks."""
+    folder, at = str(tmp_path_factory.mktemp("large")), datetime.datetime(2024, 1, 1)
+    spark.createDataFrame(
+        [(i, "corpus", f"/in/{i}", str(i), at, at, False) for i in range(21)],
+        "file_id long, input_set string, path string, file_name string, modified_at timestamp_ntz, "
+        "arrived_at timestamp_ntz, deleted boolean").write.parquet(f"{folder}/text_files.parquet")
+    ends = [(i, BLOCK_BYTES - 1) for i in range(20)] + [(20, BLOCK_BYTES), (20, 2 * BLOCK_BYTES)]
+    spark.createDataFrame(
+        [(i, at, "a b") for i, at in ends] + [(i, 0, "a") for i in range(21)],
+        "file_id long, byte_offset long, line string").write.parquet(f"{folder}/text_lines.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("query", [
+    corpus.running_count,
+], ids=lambda query: query.__name__)
+def test_more_text_is_dealt_to_more_tasks(spark, large_files, query):
+    assert query(spark, large_files).rdd.getNumPartitions() >= 20
