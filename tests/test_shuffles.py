@@ -68,7 +68,7 @@ def large_files(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", [
-    corpus.running_count, corpus.term_frequency_by_line,
+    corpus.running_count, corpus.term_frequency_by_line, corpus.word_line_index,
 ], ids=lambda query: query.__name__)
 def test_more_text_is_dealt_to_more_tasks(spark, large_files, query):
     assert query(spark, large_files).rdd.getNumPartitions() >= 20
