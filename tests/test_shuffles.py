@@ -72,3 +72,11 @@ def large_files(spark, tmp_path_factory):
 ], ids=lambda query: query.__name__)
 def test_more_text_is_dealt_to_more_tasks(spark, large_files, query):
     assert query(spark, large_files).rdd.getNumPartitions() >= 20
+
+
+def test_weights_add_up_the_blocks_of_a_file(spark, large_files):
+    found = {(r["word"], r["doc"]): (r["n"], r["df"])
+             for r in corpus.word_weights(spark, large_files).collect()}
+    assert len(found) == 42
+    assert found["a", "/in/20"] == (3, 21) and found["b", "/in/20"] == (2, 21)
+    assert found["a", "/in/0"] == (2, 21)
