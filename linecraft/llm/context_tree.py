@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ KNOWN_WORDS = 100_000
 HELD_OUT_FOLD, FOLDS = 2, 7
 END = b"\0"
 MAX_REMEMBERED = 400_000
+# Counts below this have their estimates worked out once.
+FEW = 256
 U8 = np.uint64(8)
 REST = np.uint64(8 * (8 - TOP))
 LOW = np.uint64(255)
@@ -40,7 +43,10 @@ LOW = np.uint64(255)
 
 def tokens(text: str | None) -> list[bytes]:
     """Lower-cased words, then the end sign."""
-    return [*(w if w != END else b"\0\0" for w in text_bytes(text).lower().split()), END]
+    words = text_bytes(text).lower().split()
+    if END in words:
+        words = [w if w != END else b"\0\0" for w in words]
+    return [*words, END]
 
 
 def followers(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +82,35 @@ def _block(n: np.ndarray) -> np.ndarray:
             - _log_gamma(n.sum(axis=1) + 1))
 
 
+@cache
+def _few_blocks() -> np.ndarray:
+    """``_block`` of all pairs of counts below FEW."""
+    return _block(np.indices((FEW, FEW)).reshape(2, -1).T).reshape(FEW, FEW)
+
+
+def _blocks(counts: np.ndarray) -> np.ndarray:
+    """``_block`` of whole counts, most of which are few."""
+    few = (counts < FEW).all(axis=1)
+    out = np.empty(len(counts))
+    out[few] = _few_blocks()[tuple(counts[few].astype(np.int64).T)]
+    out[~few] = _block(counts[~few])
+    return out
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and the place of each value among them.
+
+    The stable sort is the quick one for values that consist of sorted runs.
+    """
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    first = np.ones(len(values), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(len(values), np.int64)
+    place[order] = np.cumsum(first) - 1
+    return ordered[first], place
+
+
 def _shorter(nodes: np.ndarray) -> np.ndarray:
     """The same decisions in the contexts that are one byte shorter."""
     return ((nodes >> np.uint64(16)) << U8) | (nodes & LOW)
@@ -91,12 +126,10 @@ class Level:
     the weight that stays at this depth."""
 
     def __init__(self, nodes: np.ndarray, counts: np.ndarray, below: np.ndarray | None = None):
-        self.nodes, inverse = np.unique(nodes, return_inverse=True)
+        self.nodes, inverse = _distinct(nodes)
         size = len(self.nodes)
         self.counts = np.stack([np.bincount(inverse, counts[:, i], size) for i in (0, 1)], 1)
-        # Most decisions have the same few counts.
-        pairs, back = np.unique(self.counts[:, 0] + 1j * self.counts[:, 1], return_inverse=True)
-        self.mixed = _block(np.stack([pairs.real, pairs.imag], 1))[back]
+        self.mixed = _blocks(self.counts)
         self.stay = np.ones(size)
         if below is not None:
             alone = self.mixed - np.log(2)
@@ -173,10 +206,10 @@ def _block_contexts(table: pa.Table) -> pa.Table:
     """The distinct contexts of a block, packed by their last TOP bytes, with training counts."""
     values, owner = followers(table.column("text").to_pylist())
     learned = np.array(table.column("learned").to_pylist(), bool)[owner]
-    found = np.unique(values)
-    trained, times = np.unique(values[learned], return_counts=True)
-    n = np.zeros(len(found), np.uint32)
-    n[np.searchsorted(found, trained)] = times
+    found, n = np.unique(values, return_counts=True)
+    others, times = np.unique(values[~learned], return_counts=True)
+    n[np.searchsorted(found, others)] -= times
+    n = n.astype(np.uint32)
     ending, start = np.unique(found >> REST, return_index=True)
     # Sorted values share their high bytes; byte by byte they take little space.
     packed = np.ascontiguousarray(found.view(np.uint8).reshape(-1, 8)[:, :8 - TOP].T)
@@ -213,7 +246,7 @@ def _unpacked(rows: list) -> tuple:
     raw[:, :8 - TOP] = np.concatenate(
         [np.frombuffer(c, np.uint8).reshape(8 - TOP, -1) for c in contexts], 1).T
     values = raw.view(np.uint64).ravel() | (np.repeat(np.array(endings, np.uint64), sizes) << REST)
-    distinct, inverse = np.unique(values, return_inverse=True)
+    distinct, inverse = _distinct(values)
     total = np.bincount(inverse, n, len(distinct))
     levels = subtree(distinct[total > 0], total[total > 0])
     return endings, blocks, sizes, distinct, inverse, levels

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -182,6 +183,26 @@ def test_language_model_is_normalised():
         assert (10 ** logs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_estimates_of_few_and_many_counts():
+    counts = np.array([[0, 0], [3, 1], [255, 255], [256, 0], [1, 10 ** 9]], float)
+    level = context_tree.Level(np.array([9, 1, 5, 7, 3], np.uint64), counts)
+    assert level.nodes.tolist() == [1, 3, 5, 7, 9]
+    assert level.mixed == pytest.approx(context_tree._block(counts[[1, 4, 2, 3, 0]]), abs=1e-9)
+    again = context_tree.Level(np.array([4, 2, 4], np.uint64), counts[:3])
+    assert again.nodes.tolist() == [2, 4] and again.counts.tolist() == [[3, 1], [255, 255]]
+
+
+def test_language_model_counts_contexts_of_learned_texts_only():
+    texts, learned = ["a b a b", "a c", "d"], [True, False, True]
+    found = context_tree._block_contexts(pa.table({"text": texts, "learned": learned, "block": [0] * 3}))
+    *_, distinct, inverse, _ = next(context_tree._chunks(iter(found.to_batches())))
+    n = np.concatenate([np.frombuffer(c, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+                        for c in found.column("n").to_pylist()])
+    values, _ = context_tree.followers([t for t, known in zip(texts, learned) if known])
+    known, times = np.unique(values, return_counts=True)
+    assert dict(zip(distinct[inverse][n > 0], n[n > 0])) == dict(zip(known, times))
+
+
 def test_language_model_knows_word_order(documents, monkeypatch):
     monkeypatch.setattr(context_tree, "BLOCK_BYTES", 20_000)
     order = [f"{c}{d}" for c in "abcdefgh" for d in "xyz"]
