@@ -215,6 +215,22 @@ def test_language_model_knows_word_order(documents, monkeypatch):
     assert len(scores) == 401 and scores[900] < scores[0] - 20
 
 
+def test_language_model_moves_each_text_once(documents, monkeypatch):
+    draw = random.Random(2)
+    words = ["the", "then", "other", "a", "é"]
+    rows = [(i, " ".join(draw.choices(words, k=i % 40)), "a") for i in range(200)]
+    found = []
+    for partitions, shelf_bytes in ((1, 10 ** 9), (5, 500)):
+        monkeypatch.setattr(context_tree, "SHELF_BYTES", shelf_bytes)
+        scores = context_tree.scored(documents(rows).repartition(partitions), F.col("doc_id") % 3 > 0)
+        plan = scores._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(") == 2  # the texts, and the answers to them
+        found.append([tuple(r) for r in scores.orderBy("doc_id").collect()])
+    assert len(found[0]) == 200
+    for one, many in zip(*found):
+        assert one == pytest.approx(many, rel=1e-6)
+
+
 def test_language_model_base_scores(documents):
     rows = [(i, " ".join(f"w{(i * k) % 17}" for k in range(i % 13)), "a") for i in range(60)]
     counts = Counter(w for i, t, _ in rows if i % 2 for w in [*t.split(), "END"])
